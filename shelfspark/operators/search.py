@@ -58,6 +58,12 @@ def field_stats(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id")
     return per_field.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
+def stats_from_postings(postings: DataFrame) -> DataFrame:
+    """The same statistics read off postings: each (field, document) has one length."""
+    per_doc = postings.groupBy("field", "doc_id").agg(F.max("dl").alias("dl"))
+    return per_doc.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+
+
 @dataclass
 class TextIndex:
     """An inverted index, either lazy DataFrames or folders written by ``write_index``."""
@@ -82,7 +88,9 @@ def write_index(index: TextIndex, root: str, buckets: int = TERM_BUCKETS) -> str
      .repartition("field", "term_bucket", spread)
      .sortWithinPartitions("term", "doc_id")
      .write.mode("overwrite").partitionBy("field", "term_bucket").parquet(f"{root}/postings"))
-    index.stats.write.mode("overwrite").parquet(f"{root}/stats")
+    # Statistics come from the written postings, so documents are tokenized only once.
+    written = index.postings.sparkSession.read.parquet(f"{root}/postings")
+    stats_from_postings(written).write.mode("overwrite").parquet(f"{root}/stats")
     return root
 
 

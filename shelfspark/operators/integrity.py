@@ -14,28 +14,33 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def not_null_violations(df: DataFrame, table: str, cols: Sequence[str], row_id: Column) -> DataFrame:
-    """(table_name, row_id, column_name) for each row with a NULL in a required column."""
-    out = None
-    for c in cols:
-        v = df.where(F.col(c).isNull()).select(
-            F.lit(table).alias("table_name"), row_id.cast("long").alias("row_id"), F.lit(c).alias("column_name"))
-        out = v if out is None else out.unionByName(v)
-    return out.distinct()
+def not_null_violations(df: DataFrame, table: str, row_ids: Mapping[str, Column]) -> DataFrame:
+    """(table_name, row_id, column_name) for each row with a NULL in a required column.
+
+    ``row_ids`` maps each required column to the id reported for its violations. All
+    columns are checked in one pass over the table: each row yields the list of its
+    violations, which is then flattened.
+    """
+    hits = F.array(*[
+        F.when(F.col(c).isNull(), F.struct(rid.cast("long").alias("row_id"), F.lit(c).alias("column_name")))
+        for c, rid in row_ids.items()])
+    return (df.select(F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
+            .select(F.lit(table).alias("table_name"), "h.row_id", "h.column_name").distinct())
 
 
 def domain_violations(df: DataFrame, table: str, rules: Mapping[str, Column], row_id: str) -> DataFrame:
     """(table_name, row_id, column_name, value) for each value that breaks its column's rule.
 
     A rule is a boolean column that must hold; a NULL outcome (a NULL value) passes.
+    All rules of a table are checked in one pass.
     """
-    out = None
-    for c, rule in rules.items():
-        v = df.where(~F.coalesce(rule, F.lit(True))).select(
-            F.lit(table).alias("table_name"), F.col(row_id).cast("long").alias("row_id"),
-            F.lit(c).alias("column_name"), F.col(c).cast("int").alias("value"))
-        out = v if out is None else out.unionByName(v)
-    return out.distinct()
+    hits = F.array(*[
+        F.when(~F.coalesce(rule, F.lit(True)),
+               F.struct(F.lit(c).alias("column_name"), F.col(c).cast("int").alias("value")))
+        for c, rule in rules.items()])
+    return (df.select(F.col(row_id).cast("long").alias("row_id"),
+                      F.explode(F.filter(hits, lambda h: h.isNotNull())).alias("h"))
+            .select(F.lit(table).alias("table_name"), "row_id", "h.column_name", "h.value").distinct())
 
 
 def unique_violations(df: DataFrame, table: str, keys: Sequence[str]) -> DataFrame:

@@ -86,11 +86,9 @@ def _union(frames: list[DataFrame]) -> DataFrame:
 def check_not_null(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Rows breaking a NOT NULL rule: (table_name, row_id, column_name), each once."""
     cat = as_catalog(spark, source)
-    frames = []
-    for table, cols in REQUIRED_COLUMNS.items():
-        for c in cols:
-            frames.append(ic.not_null_violations(cat.table(table), table, [c], _row_id(table, c)))
-    return _union(frames)
+    return _union([
+        ic.not_null_violations(cat.table(t), t, {c: _row_id(t, c) for c in cols}) for t, cols in REQUIRED_COLUMNS.items()
+    ])
 
 
 def _not_null_sql() -> str:
@@ -109,9 +107,10 @@ CHECK_NOT_NULL_SQL = _not_null_sql()
 def check_domain(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Values outside their domain: (table_name, row_id, column_name, value), each once."""
     cat = as_catalog(spark, source)
-    return _union([
-        ic.domain_violations(cat.table(t), t, {c: F.expr(rule)}, rid) for t, rid, c, rule in DOMAIN_RULES
-    ])
+    by_table: dict[str, tuple[str, dict]] = {}
+    for t, rid, c, rule in DOMAIN_RULES:
+        by_table.setdefault(t, (rid, {}))[1][c] = F.expr(rule)
+    return _union([ic.domain_violations(cat.table(t), t, rules, rid) for t, (rid, rules) in by_table.items()])
 
 
 CHECK_DOMAIN_SQL = "\nUNION ALL\n".join(

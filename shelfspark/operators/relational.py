@@ -66,6 +66,28 @@ def top_k_per_group(df: DataFrame, group: Sequence[str], order: Sequence[Column]
     return df.withColumn(rank_col, F.row_number().over(w2)).where(F.col(rank_col) <= k)
 
 
+def first_per_key(df: DataFrame, key: str, cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The earliest row per ``key`` by ``order``: one aggregate with map-side partial merging.
+
+    Picking with ``min_by`` over the ordering keeps a hot key to one partial row per
+    task, where a window would sort all of that key's rows in one task.
+    """
+    ordering = F.struct(*order)
+    payload = F.struct(*[F.col(c) for c in list(cols) + list(order)])
+    picked = df.groupBy(key).agg(F.min_by(payload, ordering).alias("_p"))
+    return picked.select(key, *[F.col(f"_p.{c}").alias(c) for c in list(cols) + list(order)])
+
+
+def insert_ignore(target: DataFrame, rows: DataFrame, key: str, cols: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Rows to insert under a unique ``key``: the first row per key, unless ``target`` has it.
+
+    The result holds only new keys, so appending it to ``target`` twice adds nothing
+    the second time. Rows with a NULL key are left out.
+    """
+    first = first_per_key(rows.where(F.col(key).isNotNull()), key, cols, order)
+    return first.join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti")
+
+
 def count_rows_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
 

@@ -71,6 +71,7 @@ class TextIndex:
     postings: DataFrame
     stats: DataFrame
     bucketed: bool = False
+    terms: DataFrame | None = None
 
 
 def build_index(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id") -> TextIndex:
@@ -91,11 +92,16 @@ def write_index(index: TextIndex, root: str, buckets: int = TERM_BUCKETS) -> str
     # Statistics come from the written postings, so documents are tokenized only once.
     written = index.postings.sparkSession.read.parquet(f"{root}/postings")
     stats_from_postings(written).write.mode("overwrite").parquet(f"{root}/stats")
+    # Document frequency per term, laid out like the postings, so a search reads one row.
+    (written.groupBy("field", "term_bucket", "term").agg(F.count(F.lit(1)).alias("df"))
+     .repartition("field", "term_bucket").sortWithinPartitions("term")
+     .write.mode("overwrite").partitionBy("field", "term_bucket").parquet(f"{root}/terms"))
     return root
 
 
 def read_index(spark: SparkSession, root: str) -> TextIndex:
-    return TextIndex(spark.read.parquet(f"{root}/postings"), spark.read.parquet(f"{root}/stats"), bucketed=True)
+    return TextIndex(spark.read.parquet(f"{root}/postings"), spark.read.parquet(f"{root}/stats"), bucketed=True,
+                     terms=spark.read.parquet(f"{root}/terms"))
 
 
 def query_terms(spark: SparkSession, query: str) -> list[str]:
@@ -110,11 +116,15 @@ def score(index: TextIndex, terms: Sequence[str], buckets: int = TERM_BUCKETS) -
     Only documents with a matching posting appear, so every score is positive.
     """
     p = index.postings.where(F.col("term").isin(list(terms)))
+    wanted = F.col("term_bucket").isin(*[term_bucket(F.lit(t), buckets) for t in terms])
     if index.bucketed:
         # Literal buckets fold to constants, so only their partitions are listed and read.
-        p = p.where(F.col("term_bucket").isin(*[term_bucket(F.lit(t), buckets) for t in terms]))
+        p = p.where(wanted)
     p = p.select("field", "term", "doc_id", "tf", "dl")
-    df = p.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+    if index.terms is not None:
+        df = index.terms.where(wanted & F.col("term").isin(list(terms))).select("field", "term", "df")
+    else:
+        df = p.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     s = index.stats.select("field", "n_docs", "avgdl")
     idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
     norm = F.col("tf") + F.lit(K1) * (1 - F.lit(B) + F.lit(B) * F.col("dl") / F.col("avgdl"))

@@ -86,3 +86,18 @@ def test_migration_counts_and_rerun_is_idempotent(spark, sf0001, tmp_path):
     g1, g2 = gq.read_graph(spark, out1), gq.read_graph(spark, out2)
     for el in g1:
         assert g1[el].exceptAll(g2[el]).count() == 0 and g2[el].exceptAll(g1[el]).count() == 0
+
+
+def test_graph_reads_equal_table_queries(spark, sf001, tmp_path):
+    from shelfspark.plans import catalog_queries as cq
+    from shelfspark.plans import graph_reads as gr
+    from shelfspark.plans import search_queries as sq
+    out = str(tmp_path / "g")
+    gq.migrate_catalog_graph(spark, sf001, out=out).collect()
+    g = gq.read_graph(spark, out)
+    pairs = [(gr.books_in_year, cq.books_in_year), (gr.count_fulltext_books, cq.count_fulltext_books),
+             (gr.top_books_by_downloads, cq.top_books_by_downloads), (gr.books_per_language, cq.books_per_language),
+             (gr.contains_search, sq.contains_search), (gr.fulltext_search, sq.fulltext_search)]
+    for on_graph, on_tables in pairs:
+        a, b = rows_of_spark(on_graph(spark, g)), rows_of_spark(on_tables(spark, sf001))
+        assert sorted(a, key=repr) == sorted(b, key=repr), on_graph.__name__

@@ -23,8 +23,17 @@ from shelfspark.functions.text import tokens
 # BM25 parameters: term-frequency saturation and length normalization.
 K1 = 1.2
 B = 0.75
-# Number of hash buckets the written postings are partitioned into, per field.
-TERM_BUCKETS = 64
+# Hash buckets the written postings are partitioned into, per field: one per this many
+# documents, rounded up to a power of two, within the bounds below.
+DOCS_PER_BUCKET = 20_000
+MIN_BUCKETS, MAX_BUCKETS = 8, 4096
+TERM_BUCKETS = MIN_BUCKETS
+
+
+def buckets_for(n_docs: int) -> int:
+    """Bucket count for an index over ``n_docs`` documents."""
+    want = max(1, -(-n_docs // DOCS_PER_BUCKET))
+    return min(MAX_BUCKETS, max(MIN_BUCKETS, 1 << (want - 1).bit_length()))
 
 
 def term_bucket(term, buckets: int = TERM_BUCKETS):
@@ -72,6 +81,7 @@ class TextIndex:
     stats: DataFrame
     bucketed: bool = False
     terms: DataFrame | None = None
+    buckets: int = TERM_BUCKETS
 
 
 def build_index(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id") -> TextIndex:
@@ -91,7 +101,8 @@ def write_index(index: TextIndex, root: str, buckets: int = TERM_BUCKETS) -> str
      .write.mode("overwrite").partitionBy("field", "term_bucket").parquet(f"{root}/postings"))
     # Statistics come from the written postings, so documents are tokenized only once.
     written = index.postings.sparkSession.read.parquet(f"{root}/postings")
-    stats_from_postings(written).write.mode("overwrite").parquet(f"{root}/stats")
+    (stats_from_postings(written).withColumn("buckets", F.lit(buckets))
+     .write.mode("overwrite").parquet(f"{root}/stats"))
     # Document frequency per term, laid out like the postings, so a search reads one row.
     (written.groupBy("field", "term_bucket", "term").agg(F.count(F.lit(1)).alias("df"))
      .repartition("field", "term_bucket").sortWithinPartitions("term")
@@ -100,8 +111,11 @@ def write_index(index: TextIndex, root: str, buckets: int = TERM_BUCKETS) -> str
 
 
 def read_index(spark: SparkSession, root: str) -> TextIndex:
-    return TextIndex(spark.read.parquet(f"{root}/postings"), spark.read.parquet(f"{root}/stats"), bucketed=True,
-                     terms=spark.read.parquet(f"{root}/terms"))
+    """Open a written index; its bucket count (one value per field row) is read with it."""
+    stats = spark.read.parquet(f"{root}/stats")
+    buckets = stats.agg(F.max("buckets")).first()[0]
+    return TextIndex(spark.read.parquet(f"{root}/postings"), stats.drop("buckets"), bucketed=True,
+                     terms=spark.read.parquet(f"{root}/terms"), buckets=int(buckets))
 
 
 def query_terms(spark: SparkSession, query: str) -> list[str]:
@@ -110,13 +124,13 @@ def query_terms(spark: SparkSession, query: str) -> list[str]:
     return list(row["t"] or [])
 
 
-def score(index: TextIndex, terms: Sequence[str], buckets: int = TERM_BUCKETS) -> DataFrame:
+def score(index: TextIndex, terms: Sequence[str]) -> DataFrame:
     """(doc_id, score): BM25 summed over query terms and fields, rounded to six places.
 
     Only documents with a matching posting appear, so every score is positive.
     """
     p = index.postings.where(F.col("term").isin(list(terms)))
-    wanted = F.col("term_bucket").isin(*[term_bucket(F.lit(t), buckets) for t in terms])
+    wanted = F.col("term_bucket").isin(*[term_bucket(F.lit(t), index.buckets) for t in terms])
     if index.bucketed:
         # Literal buckets fold to constants, so only their partitions are listed and read.
         p = p.where(wanted)

@@ -99,7 +99,8 @@ def build_text_index(spark: SparkSession, source: str | Catalog, out: str | None
     statistics table beside them. Returns the postings read back from the files.
     """
     out = out or new_output_dir(spark, "text-index")
-    search.write_index(text_index(spark, source), out)
+    docs = as_catalog(spark, source).archive_document
+    search.write_index(text_index(spark, source), out, search.buckets_for(docs.count()))
     return search.read_index(spark, out).postings.select("field", "term", "doc_id", "tf", "dl")
 
 

@@ -63,14 +63,21 @@ def write_clustered(df: DataFrame, cols: list[str], path: str, files: int = 16,
     return path
 
 
+# Clustered files hold about this many rows each, and there are at least MIN_FILES.
+ROWS_PER_FILE = 500_000
+MIN_FILES = 16
+
+
 def write_clustered_books(spark: SparkSession, source: str | Catalog, out: str | None = None,
-                          files: int = 16) -> DataFrame:
+                          files: int | None = None) -> DataFrame:
     """Write books clustered by first publish year and return the written table.
 
-    ``books_in_year`` over the result reads only the files whose year range holds the
-    year looked up.
+    ``books_in_year`` over the result reads only the files and row groups whose year
+    range holds the year looked up. The file count follows the row count.
     """
     cat = as_catalog(spark, source)
+    if files is None:
+        files = max(MIN_FILES, -(-cat.book.count() // ROWS_PER_FILE))
     path = table_path(out or new_output_dir(spark, "clustered"), "book")
     write_clustered(typed(cat.book, "book"), ["first_publish_year"], path, files, tie_break=["book_id"])
     return spark.read.parquet(path)

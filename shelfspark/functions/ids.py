@@ -30,9 +30,11 @@ def assign_ids(df: DataFrame, order: Sequence[str | Column], start: int | Column
     spark = df.sparkSession
     ensure_checkpoint_dir(spark)
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Without a count, adaptive execution sizes the ranges from the data; coalescing
+    # merges neighbouring ranges only, so partition order still follows ``order``.
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
     numbered = (
-        df.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+        ranged.sortWithinPartitions(*cols)
         .withColumn("_mono", F.monotonically_increasing_id())
         .checkpoint(eager=True)
     )

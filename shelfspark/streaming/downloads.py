@@ -47,11 +47,30 @@ def _batch_sink(root: str):
     return write
 
 
-def _run(agg: DataFrame, sink: str, checkpoint: str, available_now: bool) -> StreamingQuery:
+def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a stream whose stateful operators keep ``state_partitions`` partitions.
+
+    A stream fixes its state partitioning at first start (later restarts reuse the
+    checkpoint's), from the session's shuffle-partition setting; the setting is
+    changed only around the start, so other queries of the session keep theirs.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
+def _run(agg: DataFrame, sink: str, checkpoint: str, available_now: bool,
+         state_partitions: int | None = None) -> StreamingQuery:
     writer = (agg.writeStream.outputMode("update").foreachBatch(_batch_sink(sink))
               .option("checkpointLocation", checkpoint))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    return start_with_partitions(writer, agg.sparkSession, state_partitions)
 
 
 def latest_rows(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
@@ -61,22 +80,23 @@ def latest_rows(spark: SparkSession, sink: str, keys: list[str], values: list[st
     return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
 
 
-def start_daily_downloads(spark: SparkSession, landing: str, root: str, available_now: bool = True) -> StreamingQuery:
+def start_daily_downloads(spark: SparkSession, landing: str, root: str, available_now: bool = True,
+                          state_partitions: int | None = None) -> StreamingQuery:
     """Start the stream of daily totals per (doc_id, last_access_date) into ``root``."""
     rows = distinct_deliveries(stats_stream(spark, landing))
     agg = rows.groupBy("doc_id", "last_access_date").agg(
         F.coalesce(F.sum("daily_downloads"), F.lit(0)).cast("long").alias("downloads"),
         F.count(F.lit(1)).alias("snapshots"))
-    return _run(agg, f"{root}/daily", f"{root}/daily-checkpoint", available_now)
+    return _run(agg, f"{root}/daily", f"{root}/daily-checkpoint", available_now, state_partitions)
 
 
 def daily_downloads(spark: SparkSession, root: str) -> DataFrame:
     return latest_rows(spark, f"{root}/daily", ["doc_id", "last_access_date"], ["downloads", "snapshots"])
 
 
-def run_daily_downloads(spark: SparkSession, landing: str, root: str) -> DataFrame:
+def run_daily_downloads(spark: SparkSession, landing: str, root: str, state_partitions: int | None = None) -> DataFrame:
     """Consume everything landed so far, then return the daily totals."""
-    start_daily_downloads(spark, landing, root).awaitTermination()
+    start_daily_downloads(spark, landing, root, state_partitions=state_partitions).awaitTermination()
     return daily_downloads(spark, root)
 
 
@@ -88,12 +108,13 @@ FROM s GROUP BY doc_id, last_access_date
 """
 
 
-def start_weekly_downloads(spark: SparkSession, landing: str, root: str, available_now: bool = True) -> StreamingQuery:
+def start_weekly_downloads(spark: SparkSession, landing: str, root: str, available_now: bool = True,
+                           state_partitions: int | None = None) -> StreamingQuery:
     """Start the stream of downloads per (ISO week Monday, doc_id) into ``root``."""
     rows = distinct_deliveries(stats_stream(spark, landing))
     agg = (rows.select(F.date_trunc("week", "last_access_date").cast("date").alias("week"), "doc_id", "daily_downloads")
            .groupBy("week", "doc_id").agg(F.sum("daily_downloads").cast("long").alias("downloads")))
-    return _run(agg, f"{root}/weekly", f"{root}/weekly-checkpoint", available_now)
+    return _run(agg, f"{root}/weekly", f"{root}/weekly-checkpoint", available_now, state_partitions)
 
 
 def weekly_top_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
@@ -104,8 +125,9 @@ def weekly_top_documents(spark: SparkSession, root: str, k: int = 10) -> DataFra
     return ranked.select("week", F.col("rank").cast("int").alias("rank"), "doc_id", "downloads")
 
 
-def run_weekly_top_documents(spark: SparkSession, landing: str, root: str, k: int = 10) -> DataFrame:
-    start_weekly_downloads(spark, landing, root).awaitTermination()
+def run_weekly_top_documents(spark: SparkSession, landing: str, root: str, k: int = 10,
+                             state_partitions: int | None = None) -> DataFrame:
+    start_weekly_downloads(spark, landing, root, state_partitions=state_partitions).awaitTermination()
     return weekly_top_documents(spark, root, k)
 
 

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-from shelfspark.catalog import from_frames, load_catalog, table_path
+from shelfspark.catalog import load_catalog
 from shelfspark.operators import linkage
 from shelfspark.operators.relational import top_k_per_group
 from shelfspark.plans import catalog_queries as cq
@@ -158,3 +158,9 @@ def test_fulltext_plan_reads_one_bucket_per_field(spark, sf001, tmp_path):
     df = sq.document_scores(spark, sf001, index=out)
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "term_bucket" in plan and "PartitionFilters" in plan
+
+
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_top_titles_match_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert rows_of_spark(lq.approx_top_titles(spark, folder)) == rows_of_sql(duckdb_over(folder), lq.APPROX_TOP_TITLES_SQL)

@@ -1,5 +1,4 @@
 import pytest
-from pyspark.sql import functions as F
 
 from shelfspark.catalog import load_catalog
 from shelfspark.plans import graph_queries as gq

@@ -1,7 +1,6 @@
 import pytest
-from pyspark.sql import functions as F
 
-from shelfspark.catalog import from_frames, load_catalog, table_path
+from shelfspark.catalog import from_frames, load_catalog
 from shelfspark.plans import integrity_queries as iq
 from tests.oracle import assert_same_rows, duckdb_over, rows_of_spark, rows_of_sql
 

@@ -22,3 +22,10 @@ def test_next_id_starts_after_the_largest(spark):
     assert spark.range(1).select(next_id(df, "id").alias("n")).first().n == 12
     empty = spark.createDataFrame([], "id long")
     assert spark.range(1).select(next_id(empty, "id").alias("n")).first().n == 1
+
+
+def test_year_lookup_pushes_filter_and_prunes_columns(spark, sf001):
+    from shelfspark.plans import catalog_queries as cq
+    plan = cq.books_in_year(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(first_publish_year,1999)" in plan
+    assert "ReadSchema: struct<title:string,first_publish_year:int>" in plan

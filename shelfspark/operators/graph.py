@@ -26,20 +26,22 @@ def merge_edges(old: DataFrame | None, pairs: DataFrame, src_nodes: DataFrame |
                 src: str, dst: str, src_key: str | None = None, dst_key: str | None = None) -> DataFrame:
     """Add edges for ``pairs`` whose two end nodes exist; dangling pairs are dropped.
 
-    Repeated pairs collapse into one edge, so the merge is idempotent. Pass ``None``
-    for an end whose nodes are the pair rows themselves (an edition's own id).
+    Repeated pairs collapse into one edge, so the merge is idempotent. They do so before
+    the joins: no grouping follows these, and adaptive execution can split the edges of a
+    node that has very many. Pass ``None`` for an end whose nodes are the pair rows
+    themselves (an edition's own id).
     """
     src_key = src_key or src
     dst_key = dst_key or dst
-    p = pairs.select(src, dst).where(F.col(src).isNotNull() & F.col(dst).isNotNull())
+    p = pairs.select(src, dst).where(F.col(src).isNotNull() & F.col(dst).isNotNull()).distinct()
+    if old is not None:
+        p = p.join(old.select(src, dst), [src, dst], "left_anti")
     if src_nodes is not None:
         p = p.join(src_nodes.select(F.col(src_key).alias(src)), src, "left_semi")
     if dst_nodes is not None:
         p = p.join(dst_nodes.select(F.col(dst_key).alias(dst)), dst, "left_semi")
     p = p.select(src, dst)
-    if old is not None:
-        p = old.select(src, dst).unionByName(p)
-    return p.distinct()
+    return p if old is None else old.select(src, dst).unionByName(p)
 
 
 def expand(src_nodes: DataFrame, edges: DataFrame, dst_nodes: DataFrame, src_key: str, dst_key: str,
@@ -54,36 +56,41 @@ def expand(src_nodes: DataFrame, edges: DataFrame, dst_nodes: DataFrame, src_key
     return src_nodes.join(e, src_key).join(dst_nodes, dst_key)
 
 
-def connected_components(edges: DataFrame, a: str = "a", b: str = "b", max_rounds: int = 100) -> DataFrame:
+def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFrame:
     """Label every vertex of an undirected graph with the smallest vertex of its component.
 
-    ``edges`` holds (a, b) vertex pairs of any orderable type (numbers or structs).
-    Labels spread along edges and then jump along labels (a vertex takes its label's
-    label), which shortens chains geometrically. Each round is a join and a grouped
-    minimum, and the labels are checkpointed so the plan stays short. The loop stops
-    when no label changes; it raises instead of returning unconverged labels.
+    ``edges`` holds (a, b) vertex pairs of any orderable type (numbers, strings, structs);
+    a pair of equal ends adds a lone vertex, pairs with a null end are left out. Returns
+    (v, label).
+
+    Each vertex points at a smaller vertex of its component. In a round it looks at the
+    vertices its neighbours' labels point at and passes the smallest on to itself and to
+    the vertex its own label names. Whole trees hook onto each other this way, so the
+    number of rounds grows with the logarithm of the longest path. The loop ends when a
+    round changes nothing. A vertex with very many edges is split by the skew handling of
+    adaptive execution, since every grouping follows a shuffle of its own.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     e = edges.select(F.col(a).alias("a"), F.col(b).alias("b")).where(F.col("a").isNotNull() & F.col("b").isNotNull())
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct().checkpoint()
-    labels = (
-        both.groupBy("a").agg(F.min("b").alias("m"))
-        .select(F.col("a").alias("v"), F.least(F.col("a"), F.col("m")).alias("label"))
-        .checkpoint()
-    )
-    for _ in range(max_rounds):
-        spread = both.join(labels.withColumnRenamed("v", "a"), "a").select(F.col("b").alias("v"), "label")
-        merged = labels.unionByName(spread).groupBy("v").agg(F.min("label").alias("label"))
-        parent = merged.select(F.col("v").alias("label"), F.col("label").alias("grand"))
-        jumped = (merged.join(parent, "label", "left")
-                  .select("v", F.least(F.col("label"), F.coalesce(F.col("grand"), F.col("label"))).alias("label"))
-                  .checkpoint())
-        changed = (jumped.join(labels.withColumnRenamed("label", "old"), "v")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+    both = e.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("e"))
+    both = both.select("e.a", "e.b").distinct().checkpoint()
+    labels = (both.groupBy(F.col("a").alias("v")).agg(F.min("b").alias("m"))
+              .select("v", F.least("v", "m").alias("label")).checkpoint())
+    links = both.where(F.col("a") != F.col("b"))
+    while True:
+        parents = labels.select(F.col("v").alias("label"), F.col("label").alias("grand"))
+        grand = labels.join(parents, "label").select("v", "label", "grand")
+        near = (links.join(grand.select(F.col("v").alias("b"), "grand"), "b")
+                .groupBy(F.col("a").alias("v")).agg(F.min("grand").alias("near")))
+        best = F.least("grand", F.coalesce("near", "grand"))
+        offers = grand.join(near, "v", "left").select(F.explode(F.array(
+            F.struct("v", best.alias("offer"), F.col("label").alias("old")),
+            F.struct(F.col("label").alias("v"), best.alias("offer"), F.lit(None).alias("old")))).alias("o"))
+        stepped = (offers.groupBy("o.v").agg(F.min("o.offer").alias("label"), F.max("o.old").alias("old"))
+                   .checkpoint())
+        labels = stepped.select("v", "label")
+        if stepped.where(F.col("label") != F.col("old")).isEmpty():
             return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
 
 
 def tagged(kind: int, col: str | Column) -> Column:

@@ -89,7 +89,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
              .select("doc", "start", "length", "head", "tail")).checkpoint()
     interval = ["length", "head", "tail"]
     first = named.groupBy(*interval).agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
-    return (named.join(first.where("n > 1"), interval)
+    # Cut off from its grouping, so that the join has shuffles of its own and splits common runs.
+    first = first.where("n > 1").drop("n").checkpoint()
+    return (named.join(first, interval)
             .where(F.struct("doc", "start") != F.col("first")).select("doc", "start", "length"))
 
 

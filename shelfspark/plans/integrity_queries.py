@@ -194,9 +194,9 @@ def cascade_delete(cat: Catalog, table: str, ids: DataFrame, id_col: str) -> tup
     number of rows removed per table (zero included).
 
     ``ids`` is a DataFrame of any size with one column ``id_col``; it is joined, never
-    collected.
+    collected. An id that ``table`` does not hold removes nothing, not even orphan rows.
     """
-    d = ids.select(F.col(id_col).alias("_del")).where(F.col("_del").isNotNull()).distinct()
+    d = cat.table(table).join(ids.select(id_col), id_col, "left_semi").select(F.col(id_col).alias("_del")).distinct()
     targets = [(table, id_col)] + CASCADES[table]
     state, counts = {}, []
     for t, col in targets:

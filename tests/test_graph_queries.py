@@ -100,3 +100,14 @@ def test_graph_reads_equal_table_queries(spark, sf001, tmp_path):
     for on_graph, on_tables in pairs:
         a, b = rows_of_spark(on_graph(spark, g)), rows_of_spark(on_tables(spark, sf001))
         assert sorted(a, key=repr) == sorted(b, key=repr), on_graph.__name__
+
+
+def test_components_on_a_shuffled_chain(spark):
+    import random
+
+    from shelfspark.operators.graph import connected_components
+    order = list(range(1500))
+    random.Random(3).shuffle(order)
+    chain = spark.createDataFrame(list(zip(order, order[1:])) + [(9000, 9001), (9500, 9500)], "a long, b long")
+    got = {r.v: r.label for r in connected_components(chain).collect()}
+    assert got == {v: 0 for v in order} | {9000: 9000, 9001: 9000, 9500: 9500}

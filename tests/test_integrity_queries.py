@@ -80,3 +80,18 @@ def test_guarded_delete_is_all_or_nothing(spark, tmp_path):
     ok = set(rows_of_spark(iq.guarded_delete_books(spark, cat, spark.createDataFrame([(4,), (50,)], "book_id long"),
                                                    out=str(tmp_path / "done"))))
     assert ok == {(4, False, True), (50, False, False)}
+
+
+def test_deleting_an_absent_book_keeps_its_orphans(spark, tmp_path):
+    from shelfspark.catalog import from_frames
+    from shelfspark.plans import integrity_queries
+    book = spark.createDataFrame([(1, "Dune")], "book_id long, title string")
+    wrote = spark.createDataFrame([(1, 1), (9, 1)], "book_id long, author_id long")
+    editions = spark.createDataFrame([(1, 9)], "edition_id long, book_id long")
+    cat = from_frames(spark, book=book, book_author=wrote, book_edition=editions)
+    ids = spark.createDataFrame([(9,), (None,)], "book_id long")
+    for delete in (integrity_queries.cascade_delete_books, integrity_queries.guarded_delete_books):
+        out = str(tmp_path / delete.__name__)
+        delete(spark, cat, ids, out=out)
+        assert spark.read.parquet(f"{out}/book_author.parquet").count() == 2
+        assert spark.read.parquet(f"{out}/book_edition.parquet").count() == 1

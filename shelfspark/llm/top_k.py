@@ -134,7 +134,9 @@ def top_inner_products(vectors: DataFrame, queries: DataFrame, k: int = TOP) ->
     by_length = [F.col("length").desc(), F.col("id")]
     sorted_rows = vectors.withColumn("length", length).repartitionByRange(*by_length).sortWithinPartitions(*by_length)
     blocks = _blocks(sorted_rows.select("id", "vector"), size, BLOCK_ROWS).checkpoint()
-    asked = _blocks(queries, size, QUERY_BLOCK_ROWS).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")).checkpoint()
+    # Full query blocks: each partition of them meets each partition of vectors in a task.
+    asked = queries.coalesce(1 + queries.count() // QUERY_BLOCK_ROWS)
+    asked = _blocks(asked, size, QUERY_BLOCK_ROWS).select(F.col("ids").alias("query_ids"), F.col("vectors").alias("query_vectors")).checkpoint()
 
     # The block with the longest vectors gives each query a first k-th best score.
     head = blocks.orderBy(F.col("longest").desc(), "ids").limit(1).collect()

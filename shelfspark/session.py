@@ -11,7 +11,9 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def local_session(cores: int = 8, shuffle_partitions: int | None = None, app: str = "shelfspark",
@@ -68,3 +70,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A fresh, never-used folder below the shared folder, for one job's output."""
     return f"{shared_dir(spark)}/shelfspark/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def read_output(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """Rows that earlier runs of a job wrote to ``path``; none before its first write."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)

@@ -1,102 +1,75 @@
 """Download statistics as a stream: daily totals per document and weekly leaders.
 
-Stats rows land as files in arrival order. Rows can be months late and a few are
-delivered twice, so:
-
-* Repeated deliveries are dropped by ``stat_id`` within a watermark on *arrival*
-  time (the landed file's modification time). Copies arrive close together, so this
-  state stays small, while rows whose access date lies far in the past are never
-  dropped as late: their group simply updates.
-* Totals per (document, day) or (week, document) are streaming aggregates in update
-  mode. Their state is the result itself, kept in the checkpoint.
-* Each micro-batch's updated groups are written to ``<sink>/batch_id=<n>``,
-  overwriting on replay, so a restart after a failure neither loses nor repeats rows.
-  The current result is the latest row per key across batches.
+Stats rows land as files in arrival order. Rows can be months late, and some are delivered
+again at any later time, so:
+
+* Accepted rows are stored by month of access. Copies of a row are equal, so a micro-batch
+  finds earlier copies in the months it touches, however long ago they arrived, and the
+  stream itself keeps no state that could expire.
+* Each micro-batch writes ``accepted/batch_id=<n>``, overwriting on replay, and leaves its
+  own folder out of that comparison. A restart neither loses nor repeats rows.
+* Totals are taken from the stored rows on read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfspark.catalog import SCHEMAS
 from shelfspark.operators.relational import top_k_per_group
+from shelfspark.session import read_output
 
-# Copies of a delivery arrive within this span of each other.
-DEDUP_WINDOW = "1 day"
+STATS_COLUMNS = SCHEMAS["archive_stats"].fieldNames()
+ACCEPTED_SCHEMA = T.StructType([*SCHEMAS["archive_stats"].fields, T.StructField("batch_id", T.LongType()),
+                                T.StructField("month", T.DateType())])
 
 
 def stats_stream(spark: SparkSession, landing: str, files_per_trigger: int = 1) -> DataFrame:
-    """Landed stats files as a stream, with each row's arrival time."""
-    raw = (spark.readStream.schema(SCHEMAS["archive_stats"])
-           .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
-    return raw.select("*", F.col("_metadata.file_modification_time").alias("arrived_at"))
+    """Landed stats files as a stream, whatever their modification times."""
+    return (spark.readStream.schema(SCHEMAS["archive_stats"]).option("maxFileAge", "36500d")
+            .option("maxFilesPerTrigger", files_per_trigger).parquet(landing))
 
 
-def distinct_deliveries(stream: DataFrame, window: str = DEDUP_WINDOW) -> DataFrame:
-    """Stats rows with a document and a date, each ``stat_id`` once."""
-    return (stream.where(F.col("doc_id").isNotNull() & F.col("last_access_date").isNotNull())
-            .withWatermark("arrived_at", window)
-            .dropDuplicatesWithinWatermark(["stat_id"]))
+def accepted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Every stats row with a document and a date that has arrived so far, once."""
+    return read_output(spark, f"{root}/accepted", ACCEPTED_SCHEMA)
 
 
-def _batch_sink(root: str):
+def accept_batch(root: str):
+    """Writer of micro-batches that stores the rows not stored by an earlier one."""
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{root}/batch_id={batch_id}")
+        rows = (batch.where(F.col("doc_id").isNotNull() & F.col("last_access_date").isNotNull())
+                .withColumn("month", F.trunc("last_access_date", "month")))
+        months = [r.month for r in rows.select("month").distinct().collect()]
+        earlier = accepted_rows(batch.sparkSession, root).where(
+            (F.col("batch_id") != batch_id) & F.col("month").isin(months))
+        new = rows.subtract(earlier.select(*STATS_COLUMNS, "month"))
+        (new.hint("rebalance", "month").write.mode("overwrite").partitionBy("month")
+         .parquet(f"{root}/accepted/batch_id={batch_id}"))
     return write
 
 
-def start_with_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
-    """Start a stream whose stateful operators keep ``state_partitions`` partitions.
-
-    A stream fixes its state partitioning at first start (later restarts reuse the
-    checkpoint's), from the session's shuffle-partition setting; the setting is
-    changed only around the start, so other queries of the session keep theirs.
-    """
-    if not state_partitions:
-        return writer.start()
-    key = "spark.sql.shuffle.partitions"
-    before = spark.conf.get(key)
-    spark.conf.set(key, str(state_partitions))
-    try:
-        return writer.start()
-    finally:
-        spark.conf.set(key, before)
-
-
-def _run(agg: DataFrame, sink: str, checkpoint: str, available_now: bool,
-         state_partitions: int | None = None) -> StreamingQuery:
-    writer = (agg.writeStream.outputMode("update").foreachBatch(_batch_sink(sink))
-              .option("checkpointLocation", checkpoint))
+def start_stats_ingest(spark: SparkSession, landing: str, root: str, available_now: bool = True) -> StreamingQuery:
+    """Start the stream that stores new stats rows below ``root``."""
+    writer = (stats_stream(spark, landing).writeStream.foreachBatch(accept_batch(root))
+              .option("checkpointLocation", f"{root}/checkpoint"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return start_with_partitions(writer, agg.sparkSession, state_partitions)
+    return writer.start()
 
 
-def latest_rows(spark: SparkSession, sink: str, keys: list[str], values: list[str]) -> DataFrame:
-    """The newest version of each key across all written micro-batches."""
-    out = spark.read.parquet(sink)
-    picked = out.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
-
-
-def start_daily_downloads(spark: SparkSession, landing: str, root: str, available_now: bool = True,
-                          state_partitions: int | None = None) -> StreamingQuery:
-    """Start the stream of daily totals per (doc_id, last_access_date) into ``root``."""
-    rows = distinct_deliveries(stats_stream(spark, landing))
-    agg = rows.groupBy("doc_id", "last_access_date").agg(
+def daily_downloads(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per (doc_id, last_access_date) over the rows stored so far."""
+    return accepted_rows(spark, root).groupBy("doc_id", "last_access_date").agg(
         F.coalesce(F.sum("daily_downloads"), F.lit(0)).cast("long").alias("downloads"),
         F.count(F.lit(1)).alias("snapshots"))
-    return _run(agg, f"{root}/daily", f"{root}/daily-checkpoint", available_now, state_partitions)
-
-
-def daily_downloads(spark: SparkSession, root: str) -> DataFrame:
-    return latest_rows(spark, f"{root}/daily", ["doc_id", "last_access_date"], ["downloads", "snapshots"])
 
 
-def run_daily_downloads(spark: SparkSession, landing: str, root: str, state_partitions: int | None = None) -> DataFrame:
+def run_daily_downloads(spark: SparkSession, landing: str, root: str) -> DataFrame:
     """Consume everything landed so far, then return the daily totals."""
-    start_daily_downloads(spark, landing, root, state_partitions=state_partitions).awaitTermination()
+    start_stats_ingest(spark, landing, root).awaitTermination()
     return daily_downloads(spark, root)
 
 
@@ -108,26 +81,19 @@ FROM s GROUP BY doc_id, last_access_date
 """
 
 
-def start_weekly_downloads(spark: SparkSession, landing: str, root: str, available_now: bool = True,
-                           state_partitions: int | None = None) -> StreamingQuery:
-    """Start the stream of downloads per (ISO week Monday, doc_id) into ``root``."""
-    rows = distinct_deliveries(stats_stream(spark, landing))
-    agg = (rows.select(F.date_trunc("week", "last_access_date").cast("date").alias("week"), "doc_id", "daily_downloads")
-           .groupBy("week", "doc_id").agg(F.sum("daily_downloads").cast("long").alias("downloads")))
-    return _run(agg, f"{root}/weekly", f"{root}/weekly-checkpoint", available_now, state_partitions)
-
-
 def weekly_top_documents(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
-    """The ``k`` documents with the most downloads in each week, ranked 1..k."""
-    totals = latest_rows(spark, f"{root}/weekly", ["week", "doc_id"], ["downloads"])
+    """The ``k`` documents with the most downloads in each ISO week, ranked 1..k."""
+    week = F.date_trunc("week", "last_access_date").cast("date").alias("week")
+    totals = (accepted_rows(spark, root).groupBy(week, "doc_id")
+              .agg(F.sum("daily_downloads").cast("long").alias("downloads")))
     ranked = top_k_per_group(totals, ["week"], [F.col("downloads").desc_nulls_last(), F.col("doc_id").asc()], k,
                              spread="doc_id")
     return ranked.select("week", F.col("rank").cast("int").alias("rank"), "doc_id", "downloads")
 
 
-def run_weekly_top_documents(spark: SparkSession, landing: str, root: str, k: int = 10,
-                             state_partitions: int | None = None) -> DataFrame:
-    start_weekly_downloads(spark, landing, root, state_partitions=state_partitions).awaitTermination()
+def run_weekly_top_documents(spark: SparkSession, landing: str, root: str, k: int = 10) -> DataFrame:
+    """Consume everything landed so far, then return the weekly leaders."""
+    start_stats_ingest(spark, landing, root).awaitTermination()
     return weekly_top_documents(spark, root, k)
 
 

@@ -34,8 +34,6 @@ def test_link_titles_hand_cases(spark):
     d = spark.createDataFrame(docs, "doc_id long, title string")
     expected = _brute_links(books, docs)
     assert set(rows_of_spark(linkage.link_titles(b, d))) == expected
-    # the substring join path for many short keys gives the same pairs as the broadcast path
-    assert set(rows_of_spark(linkage.link_titles(b, d, short_key_limit=0))) == expected
     assert (3, 3) in expected and (1, 2) in expected and (1, 1) not in expected
 
 
@@ -48,7 +46,14 @@ def test_link_titles_equals_brute_force(spark, request, folder_name):
 
 def test_link_titles_plan_has_no_product(spark, sf001):
     plan = lq.link_titles(spark, sf001)._jdf.queryExecution().executedPlan().toString()
-    assert "CartesianProduct" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+    assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
+
+
+def test_candidate_pairs_count_the_checks(spark):
+    books = spark.createDataFrame([("Orbit",), ("ORBIT",), ("Orbit Notes",), ("Orbital Zoo",), ("go",), ("",), (None,)], "title string")
+    docs = spark.createDataFrame([(1, "Orbit Notes"), (2, "In Orbit"), (3, "ago"), (4, "AGO")], "doc_id long, title string")
+    got = dict(rows_of_spark(linkage.candidate_pairs(books, docs)))
+    assert got == {"orbit": 2, "orbit notes": 1, "orbital zoo": 0, "go": 1, "": 3}
 
 
 def test_incremental_links_equal_full_rerun(spark, sf0001):

@@ -40,8 +40,8 @@ def term_bucket(term, buckets: int = TERM_BUCKETS):
     return F.pmod(F.xxhash64(term), F.lit(buckets)).cast("int")
 
 
-def postings(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id") -> DataFrame:
-    """(field, term, doc_id, tf, dl) for every term occurring in every field.
+def postings(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id", terms: Sequence[str] | None = None) -> DataFrame:
+    """(field, term, doc_id, tf, dl) for every term occurring in every field, or for ``terms`` only.
 
     Term frequencies come from one aggregation keyed by (field, term, document), which
     hashes a hot term's postings over all tasks.
@@ -50,6 +50,8 @@ def postings(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id") ->
     for f in fields:
         toks = docs.select(F.col(id_col).alias("doc_id"), F.lit(f).alias("field"), tokens(f).alias("toks"))
         toks = toks.where(F.size("toks") > 0).select("field", "doc_id", F.size("toks").alias("dl"), "toks")
+        if terms is not None:
+            toks = toks.withColumn("toks", F.filter("toks", lambda t: t.isin(list(terms))))
         per_field = toks if per_field is None else per_field.unionByName(toks)
     exploded = per_field.select("field", "doc_id", "dl", F.explode("toks").alias("term"))
     return (exploded.groupBy("field", "term", "doc_id")
@@ -84,8 +86,9 @@ class TextIndex:
     buckets: int = TERM_BUCKETS
 
 
-def build_index(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id") -> TextIndex:
-    return TextIndex(postings(docs, fields, id_col), field_stats(docs, fields, id_col))
+def build_index(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id", terms: Sequence[str] | None = None) -> TextIndex:
+    """An index computed on use; with ``terms``, one that answers only queries for these."""
+    return TextIndex(postings(docs, fields, id_col, terms), field_stats(docs, fields, id_col))
 
 
 def write_index(index: TextIndex, root: str, buckets: int = TERM_BUCKETS) -> str:

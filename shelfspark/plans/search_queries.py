@@ -86,10 +86,10 @@ SEARCH_LINKED_BOOKS_SQL = (
 )
 
 
-def text_index(spark: SparkSession, source: str | Catalog) -> search.TextIndex:
-    """The index of document titles and subjects as lazy DataFrames."""
+def text_index(spark: SparkSession, source: str | Catalog, terms: list[str] | None = None) -> search.TextIndex:
+    """The index of document titles and subjects as lazy DataFrames, for all terms or those given."""
     doc = as_catalog(spark, source).archive_document
-    return search.build_index(doc, SEARCH_FIELDS)
+    return search.build_index(doc, SEARCH_FIELDS, terms=terms)
 
 
 def build_text_index(spark: SparkSession, source: str | Catalog, out: str | None = None) -> DataFrame:
@@ -109,9 +109,8 @@ def document_scores(spark: SparkSession, source: str | Catalog, query: str = "hi
     """(doc_id, score) for every document matching ``query``, with no cut."""
     if isinstance(index, str):
         index = search.read_index(spark, index)
-    if index is None:
-        index = text_index(spark, source)
-    return search.score(index, search.query_terms(spark, query))
+    terms = search.query_terms(spark, query)
+    return search.score(index or text_index(spark, source, terms), terms)
 
 
 def fulltext_search(spark: SparkSession, source: str | Catalog, query: str = "history", k: int = 10,

@@ -44,6 +44,13 @@ def test_link_titles_equals_brute_force(spark, request, folder_name):
                      rows_of_sql(duckdb_over(folder), lq.LINK_TITLES_SQL), "link_titles")
 
 
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_link_audit_matches_sql(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    assert_same_rows(rows_of_spark(lq.audit_archive_links(spark, folder)),
+                     rows_of_sql(duckdb_over(folder), lq.AUDIT_ARCHIVE_LINKS_SQL), "audit_archive_links")
+
+
 def test_link_titles_plan_has_no_product(spark, sf001):
     plan = lq.link_titles(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan

@@ -73,7 +73,7 @@ RESPONSE_SCHEMA = T.StructType([
     T.StructField("body", T.StringType()),
 ])
 
-RESPONSE_TABLES = ("archive_responses", "library_responses")
+RESPONSE_TABLES = ("archive_responses", "library_responses", "library_next_pages")
 
 # Primary key column of each table that has a single-column surrogate key.
 ID_COLUMNS = {

@@ -36,12 +36,6 @@ def divide(pairs: DataFrame, divisor: DataFrame, entities: DataFrame, entity: st
     )
 
 
-def null_safe_semi(left: DataFrame, right: DataFrame, col: str) -> DataFrame:
-    """Rows of ``left`` whose ``col`` equals some ``right`` value, NULL matching NULL."""
-    r = right.select(F.col(col).alias("_k")).distinct()
-    return left.join(r, left[col].eqNullSafe(r["_k"]), "left_semi")
-
-
 def top_k(df: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
     """An ordered limit; Spark plans it as a per-partition top-k merged in one step."""
     return df.orderBy(*order).limit(k)
@@ -86,13 +80,3 @@ def insert_ignore(target: DataFrame, rows: DataFrame, key: str, cols: Sequence[s
     """
     first = first_per_key(rows.where(F.col(key).isNotNull()), key, cols, order)
     return first.join(target.select(key).where(F.col(key).isNotNull()), key, "left_anti")
-
-
-def count_rows_by(df: DataFrame, keys: Sequence[str], name: str) -> DataFrame:
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
-def sort_rows(df: DataFrame, keys: Sequence[str], descending: bool = False) -> DataFrame:
-    """Full sort with the NULL order of SQL hosts: last ascending, first descending."""
-    cols = [F.col(k).desc_nulls_first() if descending else F.col(k).asc_nulls_last() for k in keys]
-    return df.orderBy(*cols)

@@ -8,26 +8,35 @@ field with the number of documents having a token in it and their mean length.
 Written indexes are partitioned by field and by a hash bucket of the term, so a search
 for a few terms reads only their buckets: the bucket of a literal term is constant
 folded and prunes partitions at planning time.
+
+A kept index follows its documents: ``refresh_index`` finds those that were added, changed
+or removed since it was written and tokenizes only these.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import tokens
+from shelfspark.session import ensure_checkpoint_dir, read_output
 
 # BM25 parameters: term-frequency saturation and length normalization.
 K1 = 1.2
 B = 0.75
 # Hash buckets the written postings are partitioned into, per field: one per this many
-# documents, rounded up to a power of two, within the bounds below.
+# documents, rounded up to a power of two, within the bounds below. They bound the number
+# of folders, not of files: a bucket's rows are split over files by their number.
 DOCS_PER_BUCKET = 20_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 TERM_BUCKETS = MIN_BUCKETS
+POSTING_COLUMNS = ["field", "term", "doc_id", "tf", "dl"]
+WRITTEN_POSTINGS = "term string, doc_id long, tf int, dl int, field string, term_bucket int"
+WRITTEN_TERMS = "term string, df long, field string, term_bucket int"
 
 
 def buckets_for(n_docs: int) -> int:
@@ -56,7 +65,7 @@ def postings(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id", ter
     exploded = per_field.select("field", "doc_id", "dl", F.explode("toks").alias("term"))
     return (exploded.groupBy("field", "term", "doc_id")
             .agg(F.count(F.lit(1)).cast("int").alias("tf"), F.max("dl").cast("int").alias("dl"))
-            .select("field", "term", "doc_id", "tf", "dl"))
+            .select(*POSTING_COLUMNS))
 
 
 def field_stats(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id") -> DataFrame:
@@ -91,19 +100,19 @@ def build_index(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id",
     return TextIndex(postings(docs, fields, id_col, terms), field_stats(docs, fields, id_col))
 
 
-def write_index(index: TextIndex, root: str, buckets: int = TERM_BUCKETS) -> str:
+def write_index(postings: DataFrame, root: str, buckets: int = TERM_BUCKETS) -> str:
     """Write postings partitioned by (field, term bucket), sorted by term, plus the stats.
 
-    Rows are spread over tasks by term bucket and a hash of the document, so a hot
-    term's postings are written by several tasks rather than one.
+    Tasks take ranges of (field, bucket, term, document), so a hot term's postings are
+    split over as many files as their number needs.
     """
-    spread = F.pmod(F.xxhash64("doc_id"), F.lit(4))
-    (index.postings.withColumn("term_bucket", term_bucket(F.col("term"), buckets))
-     .repartition("field", "term_bucket", spread)
-     .sortWithinPartitions("term", "doc_id")
+    spark = postings.sparkSession
+    order = ["field", "term_bucket", "term", "doc_id"]
+    (postings.withColumn("term_bucket", term_bucket(F.col("term"), buckets))
+     .repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("field", "term_bucket").parquet(f"{root}/postings"))
     # Statistics come from the written postings, so documents are tokenized only once.
-    written = index.postings.sparkSession.read.parquet(f"{root}/postings")
+    written = spark.read.schema(WRITTEN_POSTINGS).parquet(f"{root}/postings")
     (stats_from_postings(written).withColumn("buckets", F.lit(buckets))
      .write.mode("overwrite").parquet(f"{root}/stats"))
     # Document frequency per term, laid out like the postings, so a search reads one row.
@@ -116,9 +125,45 @@ def write_index(index: TextIndex, root: str, buckets: int = TERM_BUCKETS) -> str
 def read_index(spark: SparkSession, root: str) -> TextIndex:
     """Open a written index; its bucket count (one value per field row) is read with it."""
     stats = spark.read.parquet(f"{root}/stats")
-    buckets = stats.agg(F.max("buckets")).first()[0]
-    return TextIndex(spark.read.parquet(f"{root}/postings"), stats.drop("buckets"), bucketed=True,
-                     terms=spark.read.parquet(f"{root}/terms"), buckets=int(buckets))
+    buckets = stats.agg(F.max("buckets")).first()[0] or TERM_BUCKETS
+    return TextIndex(spark.read.schema(WRITTEN_POSTINGS).parquet(f"{root}/postings"), stats.drop("buckets"), bucketed=True,
+                     terms=spark.read.schema(WRITTEN_TERMS).parquet(f"{root}/terms"), buckets=int(buckets))
+
+
+def refresh_index(docs: DataFrame, fields: Sequence[str], root: str, id_col: str = "doc_id") -> TextIndex:
+    """Open the index kept below ``root``, after bringing it up to date with ``docs``.
+
+    Without changes the written index is used as it is. Otherwise the next state is written
+    to a folder of its own: postings of unchanged documents are carried over, the others
+    are made anew. A state is listed in ``root/states`` once it is whole, so a failed run
+    leaves the last one in use. Earlier states stay on disk.
+    """
+    spark = docs.sparkSession
+    ensure_checkpoint_dir(spark)
+    # A null counts too: a text that moves to another field is a change.
+    content = F.xxhash64(*(c for f in fields for c in (F.col(f).isNull(), F.col(f))))
+    current = docs.select(F.col(id_col).alias("doc_id"), content.alias("content"))
+    states = read_output(spark, f"{root}/states", "number long, folder string")
+    last = states.orderBy(F.col("number").desc(), "folder").first()
+    if last is None:
+        rows = postings(docs, fields, id_col)
+    else:
+        held = spark.read.parquet(f"{root}/{last.folder}/documents")
+        same = ["doc_id", "content"]
+        changed = (current.join(held, same, "left_anti").unionByName(held.join(current, same, "left_anti"))
+                   .select("doc_id").distinct().checkpoint())
+        index = read_index(spark, f"{root}/{last.folder}")
+        if changed.isEmpty():
+            return index
+        anew = docs.join(changed.withColumnRenamed("doc_id", id_col), id_col, "left_semi")
+        rows = (index.postings.select(*POSTING_COLUMNS).join(changed, "doc_id", "left_anti")
+                .unionByName(postings(anew, fields, id_col)))
+    folder = f"state-{uuid4().hex[:12]}"
+    write_index(rows, f"{root}/{folder}", buckets_for(docs.count()))
+    current.write.parquet(f"{root}/{folder}/documents")
+    number = last.number + 1 if last else 1
+    spark.createDataFrame([(number, folder)], states.schema).coalesce(1).write.mode("append").parquet(f"{root}/states")
+    return read_index(spark, f"{root}/{folder}")
 
 
 def query_terms(spark: SparkSession, query: str) -> list[str]:
@@ -127,6 +172,13 @@ def query_terms(spark: SparkSession, query: str) -> list[str]:
     return list(row["t"] or [])
 
 
+def _relevance() -> Column:
+    """BM25 of one term in one field, from columns tf, dl, df, n_docs and avgdl."""
+    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = F.col("tf") + F.lit(K1) * (1 - F.lit(B) + F.lit(B) * F.col("dl") / F.col("avgdl"))
+    return idf * F.col("tf") / norm
+
+
 def score(index: TextIndex, terms: Sequence[str]) -> DataFrame:
     """(doc_id, score): BM25 summed over query terms and fields, rounded to six places.
 
@@ -137,16 +189,31 @@ def score(index: TextIndex, terms: Sequence[str]) -> DataFrame:
     if index.bucketed:
         # Literal buckets fold to constants, so only their partitions are listed and read.
         p = p.where(wanted)
-    p = p.select("field", "term", "doc_id", "tf", "dl")
+    p = p.select(*POSTING_COLUMNS)
     if index.terms is not None:
         df = index.terms.where(wanted & F.col("term").isin(list(terms))).select("field", "term", "df")
     else:
         df = p.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
     s = index.stats.select("field", "n_docs", "avgdl")
-    idf = F.log(1 + (F.col("n_docs") - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    norm = F.col("tf") + F.lit(K1) * (1 - F.lit(B) + F.lit(B) * F.col("dl") / F.col("avgdl"))
     # Both broadcast sides are bounded by the query: a row per (field, query term), a row per field.
     contrib = p.join(F.broadcast(df), ["field", "term"]).join(F.broadcast(s), "field")
-    return (contrib.select("doc_id", (idf * F.col("tf") / norm).alias("part"))
+    return (contrib.select("doc_id", _relevance().alias("part"))
             .groupBy("doc_id").agg(F.round(F.sum("part"), 6).alias("score"))
             .where(F.col("score") > 0))
+
+
+def score_queries(index: TextIndex, queries: DataFrame) -> DataFrame:
+    """(query, doc_id, score) for many queries at once, from a written index.
+
+    ``queries`` holds a row (query, term) for each distinct term of each query. The postings
+    of all their terms are read once.
+    """
+    # At most as many values as the index has buckets; as literals they prune its partitions.
+    buckets = [r[0] for r in queries.select(term_bucket(F.col("term"), index.buckets)).distinct().collect()]
+    wanted = F.col("term_bucket").isin(buckets)
+    known = (index.terms.where(wanted).select("field", "term", "df").join(queries, "term")
+             .join(F.broadcast(index.stats.select("field", "n_docs", "avgdl")), "field"))
+    found = index.postings.where(wanted).select(*POSTING_COLUMNS).join(known, ["field", "term"])
+    return (found.select("query", "doc_id", _relevance().alias("part"))
+            .groupBy("query", "doc_id").agg(F.round(F.sum("part"), 6).alias("score"))
+            .where(F.col("score") > 0))

@@ -5,16 +5,18 @@ matching documents.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
-from shelfspark.functions.text import duckdb_spark_lower
+from shelfspark.functions.text import duckdb_spark_lower, tokens
 from shelfspark.operators import search
-from shelfspark.operators.relational import top_k
+from shelfspark.operators.relational import top_k, top_k_per_group
 from shelfspark.plans.common import as_catalog
 from shelfspark.plans.catalog_queries import linked_pairs
-from shelfspark.session import new_output_dir
+from shelfspark.session import ensure_checkpoint_dir, new_output_dir, shared_dir
 
 SEARCH_FIELDS = ("title", "subject")
 
@@ -85,6 +87,23 @@ SEARCH_LINKED_BOOKS_SQL = (
     " WHERE s.score > 0 GROUP BY b.book_id, b.title"
 )
 
+SEARCH_TEXT_INDEX_SQL = (
+    _FIELD_TOKENS_SQL
+    + ", st AS (SELECT field, count(*) AS n, avg(dl) AS avgdl FROM f GROUP BY field),"
+    " q AS (SELECT query, unnest(list_distinct(" + _duckdb_tokens("query") + ")) AS term"
+    " FROM (SELECT DISTINCT subject AS query FROM archive_responses)),"
+    " p AS (SELECT field, doc_id, dl, term, count(*) AS tf"
+    " FROM (SELECT field, doc_id, dl, unnest(t) AS term FROM f) GROUP BY ALL),"
+    " dfs AS (SELECT field, term, count(*) AS df FROM p GROUP BY ALL),"
+    " scores AS (SELECT q.query, p.doc_id, round(sum(ln(1 + (st.n - dfs.df + 0.5) / (dfs.df + 0.5)) * p.tf"
+    " / (p.tf + 1.2 * (1 - 0.75 + 0.75 * p.dl / st.avgdl))), 6) AS score"
+    " FROM q JOIN p USING (term) JOIN dfs USING (field, term) JOIN st USING (field) GROUP BY ALL),"
+    " ranked AS (SELECT *, row_number() OVER (PARTITION BY query ORDER BY score DESC, doc_id) AS rank"
+    " FROM scores WHERE score > 0)"
+    " SELECT r.query, CAST(r.rank AS INT) AS rank, d.doc_id, d.title, d.subject, r.score"
+    " FROM ranked r JOIN archive_document d USING (doc_id) WHERE r.rank <= 10"
+)
+
 
 def text_index(spark: SparkSession, source: str | Catalog, terms: list[str] | None = None) -> search.TextIndex:
     """The index of document titles and subjects as lazy DataFrames, for all terms or those given."""
@@ -100,7 +119,7 @@ def build_text_index(spark: SparkSession, source: str | Catalog, out: str | None
     """
     out = out or new_output_dir(spark, "text-index")
     docs = as_catalog(spark, source).archive_document
-    search.write_index(text_index(spark, source), out, search.buckets_for(docs.count()))
+    search.write_index(search.postings(docs, SEARCH_FIELDS), out, search.buckets_for(docs.count()))
     return search.read_index(spark, out).postings.select("field", "term", "doc_id", "tf", "dl")
 
 
@@ -138,3 +157,24 @@ def search_linked_books(spark: SparkSession, source: str | Catalog, query: str =
                                         F.count(F.lit(1)).alias("matched_docs")))
     return cat.book.select("book_id", "title").join(per_book, "book_id").select(
         "book_id", "title", "best_score", "matched_docs")
+
+
+def search_text_index(spark: SparkSession, source: str | Catalog, index: str | None = None, k: int = 10) -> DataFrame:
+    """The ``k`` best documents for each subject that the archive was searched by, from a kept index.
+
+    The first search writes the index below ``index``, later ones reuse it after indexing the
+    documents that changed since. By default each catalog folder has its index below the
+    shared folder. Subjects without a matching document have no rows.
+    """
+    ensure_checkpoint_dir(spark)
+    cat = as_catalog(spark, source)
+    if index is None:
+        index = (f"{shared_dir(spark)}/shelfspark/kept-text-index-{sha256(cat.root.encode()).hexdigest()[:12]}"
+                 if cat.root else new_output_dir(spark, "kept-text-index"))
+    kept = search.refresh_index(cat.archive_document, SEARCH_FIELDS, index)
+    subjects = cat.archive_responses.select(F.col("subject").alias("query")).distinct()
+    queries = subjects.select("query", F.explode(F.array_distinct(tokens("query"))).alias("term")).checkpoint()
+    best = top_k_per_group(search.score_queries(kept, queries), ["query"], [F.col("score").desc(), F.col("doc_id")], k,
+                           spread="doc_id")
+    return best.join(cat.archive_document.select("doc_id", "title", "subject"), "doc_id").select(
+        "query", "rank", "doc_id", "title", "subject", "score")

@@ -16,7 +16,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.rows import row_key
+from shelfspark.llm.rows import free_name, row_key
 from shelfspark.session import ensure_checkpoint_dir
 
 PASSAGE_WORDS = 10
@@ -123,8 +123,9 @@ def benchmark_overlap(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """The rows of ``docs`` that share no passage with the benchmark ``items``."""
     overlap = benchmark_overlap(docs, items, id_col, text_col)
-    leaked = overlap.where(F.size("hit_words") > 0).select(F.col("doc").alias("_doc"))
-    return docs.withColumn("_doc", row_key(id_col, text_col)).join(leaked, "_doc", "left_anti").drop("_doc")
+    doc = free_name(docs, "doc")
+    leaked = overlap.where(F.size("hit_words") > 0).select(F.col("doc").alias(doc))
+    return docs.withColumn(doc, row_key(id_col, text_col)).join(leaked, doc, "left_anti").drop(doc)
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

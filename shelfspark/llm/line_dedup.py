@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfspark.functions.ids import assign_ids
-from shelfspark.llm.rows import row_key
+from shelfspark.llm.rows import free_name, row_key
 from shelfspark.session import ensure_checkpoint_dir
 
 MIN_WORDS = 50
@@ -103,19 +103,20 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     line; shorter repeated lines stay. All input columns are kept, and ``removed_lines``
     lists the deleted line numbers from 0 (empty for untouched rows). Null texts stay null
     and empty texts stay empty. Rows that repeat both id and text are one document and are
-    cut alike. Null ids sort first.
+    cut alike. Null ids sort first. A ``removed_lines`` column of the input is replaced.
     """
     runs = repeated_runs(docs, id_col, text_col, min_words)
     cuts = (runs.select("doc", F.explode(F.sequence("start", F.col("start") + F.col("length") - 1)).alias("line"))
             .groupBy("doc").agg(F.sort_array(F.collect_set("line")).alias("removed_lines")))
-    rows = docs.withColumn("_doc", row_key(id_col, text_col)).drop("removed_lines")
-    joined = (rows.join(cuts.withColumnRenamed("doc", "_doc"), "_doc", "left")
-              .withColumn("_parts", F.when(F.col("removed_lines").isNotNull(), F.split(F.col(text_col), "\n"))))
-    kept = F.array_except(F.sequence(F.lit(0), F.size("_parts") - 1), F.col("removed_lines"))
-    text = F.array_join(F.transform(kept, lambda i: F.get("_parts", i)), "\n")
+    doc, parts = free_name(docs, "doc"), free_name(docs, "parts")
+    rows = docs.withColumn(doc, row_key(id_col, text_col)).drop("removed_lines")
+    joined = (rows.join(cuts.withColumnRenamed("doc", doc), doc, "left")
+              .withColumn(parts, F.when(F.col("removed_lines").isNotNull(), F.split(F.col(text_col), "\n"))))
+    kept = F.array_except(F.sequence(F.lit(0), F.size(parts) - 1), F.col("removed_lines"))
+    text = F.array_join(F.transform(kept, lambda i: F.get(parts, i)), "\n")
     return (joined.withColumn(text_col, F.when(F.col("removed_lines").isNull(), F.col(text_col)).otherwise(text))
             .withColumn("removed_lines", F.coalesce("removed_lines", F.array().cast("array<int>")))
-            .drop("_doc", "_parts"))
+            .drop(doc, parts))
 
 
 def deduplicated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -15,10 +15,10 @@ from operator import eq
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.rows import bounded_sample
+from shelfspark.llm.rows import bounded_sample, free_name
 
 BINS = 2048
 SAMPLE_ROWS = 4000
@@ -116,9 +116,8 @@ def train_quality(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", t
     return fit_ordinal(x, np.array([r.grade for r in found]))
 
 
-def score_quality(docs: DataFrame, model: OrdinalModel, text_col: str = "text", select_grade: float | None = None) -> DataFrame:
-    """Add ``expected_grade`` and ``tail_probability``, that of ``select_grade`` (default: the
-    best grade) or better. Null texts are scored as empty; columns of these names are replaced."""
+def _scores(model: OrdinalModel, text_col: str, select_grade: float | None = None) -> Column:
+    """Struct of a text's expected ``grade`` and ``tail`` probability of ``select_grade`` or better."""
     best = len(model.grades) - 1
     k = best if select_grade is None else int(np.searchsorted(model.grades, select_grade))
 
@@ -127,16 +126,23 @@ def score_quality(docs: DataFrame, model: OrdinalModel, text_col: str = "text",
         chosen = np.ones(len(tails)) if k == 0 else tails[:, k - 1] if k <= best else np.zeros(len(tails))
         return pd.DataFrame({"grade": model.expected(tails), "tail": chosen})
 
-    scored = docs.withColumn("_score", F.pandas_udf(score, "grade double, tail double")(F.col(text_col)))
-    return (scored.withColumn("expected_grade", F.col("_score.grade")).withColumn("tail_probability", F.col("_score.tail"))
-            .drop("_score"))
+    return F.pandas_udf(score, "grade double, tail double")(F.col(text_col))
+
+
+def score_quality(docs: DataFrame, model: OrdinalModel, text_col: str = "text", select_grade: float | None = None) -> DataFrame:
+    """Add ``expected_grade`` and ``tail_probability``, that of ``select_grade`` (default: the
+    best grade) or better. Null texts are scored as empty; columns of these names are replaced."""
+    scores = free_name(docs, "scores")
+    return (docs.withColumn(scores, _scores(model, text_col, select_grade))
+            .withColumn("expected_grade", F.col(scores)["grade"]).withColumn("tail_probability", F.col(scores)["tail"])
+            .drop(scores))
 
 
 def select_by_quality(docs: DataFrame, ratings: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                       probability: float = SELECT_PROBABILITY) -> DataFrame:
     """The rows of ``docs`` that have the best grade with at least this probability."""
-    scored = score_quality(docs, train_quality(docs, ratings, id_col, text_col), text_col)
-    return scored.where(F.col("tail_probability") >= probability).select(*docs.columns)
+    model = train_quality(docs, ratings, id_col, text_col)
+    return docs.where(_scores(model, text_col)["tail"] >= probability)
 
 
 def graded_documents(spark: SparkSession, folder: str) -> DataFrame:

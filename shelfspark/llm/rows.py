@@ -1,4 +1,4 @@
-"""Identity of document rows and bounded samples of them, shared by the operators."""
+"""Identity of document rows, free column names and bounded samples, shared by the operators."""
 
 from __future__ import annotations
 
@@ -15,6 +15,14 @@ def row_key(id_col: str, text_col: str) -> Column:
     return F.struct(F.col(id_col).alias("id"), F.xxhash64(F.col(text_col)).alias("text_hash"))
 
 
+def free_name(rows: DataFrame, name: str) -> str:
+    """``name`` for a column to add to ``rows``, with underscores before it while it is taken."""
+    taken = {c.lower() for c in rows.columns}
+    while name in taken:
+        name = "_" + name
+    return name
+
+
 def bounded_sample(rows: DataFrame, key: str, most: int) -> DataFrame:
     """At most ``most`` rows, the same ones in every run: those whose hashed key is lowest."""
     return rows.orderBy(F.xxhash64(key), key).limit(most)

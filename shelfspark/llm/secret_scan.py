@@ -15,6 +15,7 @@ from collections.abc import Iterator
 from zlib import crc32
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -36,14 +37,18 @@ def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     around it. Starts count characters from 0; null texts hold none."""
     kind = docs.schema[id_col].dataType.simpleString()
 
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            names, texts = batch.columns
             rows = [(i, m.start(), m.group(), text[max(0, m.start() - CONTEXT_CHARS):m.start()], text[m.end():m.end() + CONTEXT_CHARS])
-                    for i, text in zip(frame.iloc[:, 0], frame.iloc[:, 1]) if text
+                    for i, text in enumerate(t.as_py() for t in texts) if text
                     for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m.group()))]
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "candidate", "before", "after"])
+            if rows:
+                at, starts, *found = zip(*rows)
+                yield pa.RecordBatch.from_arrays([names.take(pa.array(at)), pa.array(starts), *map(pa.array, found)],
+                                                 names=["doc_id", "start", "candidate", "before", "after"])
 
-    return docs.select(F.col(id_col), F.col(text_col)).mapInPandas(
+    return docs.select(F.col(id_col), F.col(text_col)).mapInArrow(
         scan, f"doc_id {kind}, start long, candidate string, before string, after string")
 
 

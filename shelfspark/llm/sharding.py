@@ -11,9 +11,11 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 from pyspark.sql.window import Window
 
 from shelfspark.session import ensure_checkpoint_dir
@@ -47,26 +49,27 @@ def assign_shards(rows: DataFrame, shards: int, *keys: str) -> DataFrame:
     if shards < 1:
         raise ValueError("shards must be at least 1")
     ensure_checkpoint_dir(rows.sparkSession)
-    kept = rows.drop("shard", "grown_shard", "slot", "_task", "_at", "_key")
+    kept = [c for c in rows.columns if c.lower() not in ("shard", "grown_shard", "slot")]
+    keyed = rows.select(F.struct(*(F.col(f"`{c}`") for c in kept)).alias("row"), F.xxhash64(*keys).alias("key"))
 
-    def place(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, counts = TaskContext.get().partitionId(), np.zeros(shards, dtype=np.int64)
-        for frame in frames:
-            hashed = frame.pop("_key").to_numpy().view(np.uint64)
-            shard = jump_hash(hashed, shards)
+        for batch in batches:
+            hashed = batch.column(1).to_numpy().view(np.uint64)
+            shard, grown = jump_hash(hashed, shards), jump_hash(hashed, shards + 1)
             at = pd.Series(shard).groupby(shard).cumcount().to_numpy() + counts[shard]
             counts += np.bincount(shard, minlength=shards)
-            yield frame.assign(shard=shard.astype(np.int32), grown_shard=jump_hash(hashed, shards + 1).astype(np.int32),
-                               _task=np.int32(task), _at=at)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(shard, pa.int32()), pa.array(grown, pa.int32()), pa.array(np.full(len(shard), task, np.int32)), pa.array(at)],
+                names=["row", "shard", "grown_shard", "task", "at"])
 
-    keyed = kept.withColumn("_key", F.xxhash64(*keys))
-    schema = kept.withColumns({"shard": F.lit(0), "grown_shard": F.lit(0), "_task": F.lit(0), "_at": F.lit(0).cast("long")}).schema
-    placed = keyed.mapInPandas(place, schema).checkpoint()
-    before = Window.partitionBy("shard").orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    counts = placed.groupBy("shard", "_task").agg(F.count("*").alias("n"))
-    offsets = counts.select("shard", "_task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("_offset"))
-    return (placed.join(offsets, ["shard", "_task"])
-            .select(*kept.columns, "shard", "grown_shard", (F.col("_offset") + F.col("_at")).alias("slot")))
+    schema = StructType([keyed.schema["row"]]).add("shard", "integer").add("grown_shard", "integer").add("task", "integer").add("at", "long")
+    placed = keyed.mapInArrow(place, schema).checkpoint()
+    before = Window.partitionBy("shard").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
+    counts = placed.groupBy("shard", "task").agg(F.count("*").alias("n"))
+    offsets = counts.select("shard", "task", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("offset"))
+    return placed.join(offsets, ["shard", "task"]).select(
+        "row.*", "shard", "grown_shard", (F.col("offset") + F.col("at")).alias("slot"))
 
 
 def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:

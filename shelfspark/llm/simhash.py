@@ -22,6 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.rows import free_name
 from shelfspark.operators.graph import connected_components
 from shelfspark.session import ensure_checkpoint_dir
 
@@ -157,8 +158,9 @@ def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
                          radius: int = 3) -> DataFrame:
     """The rows of ``docs`` whose id is the smallest of its group, one row per id."""
     groups = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col("_kept")), "left_semi")
+    first = free_name(docs, "first")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(first)).distinct()
+    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col(first)), "left_semi")
     return rows.dropDuplicates([id_col])
 
 

@@ -17,7 +17,7 @@ from pyspark.ml import PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import IsotonicRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.llm.rows import bounded_sample
@@ -78,10 +78,11 @@ def dense_features(text: str | None, lexicon: frozenset[str]) -> list[float]:
 _NO_MARKS = str.maketrans("", "", string.punctuation)
 
 
-def _with_features(rows: DataFrame, lexicon: list[str]) -> DataFrame:
+def _features(lexicon: list[str]) -> Column:
+    """Vector of the dense features of column ``text``."""
     known = frozenset(lexicon)
     dense = F.pandas_udf(lambda texts: texts.map(lambda t: dense_features(t, known)), "array<double>")
-    return rows.withColumn("_features", array_to_vector(dense("text")))
+    return array_to_vector(dense("text")).alias("_features")
 
 
 def train_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple[list[str], PipelineModel | float]:
@@ -98,7 +99,7 @@ def train_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple
     if len(parts) < 2 or any(bad in (0, n) for n, bad in parts.values()):
         return [], toxic / total if total else 0.0
     lexicon = learn_lexicon(sample.where(~F.col("calibrates")))
-    ready = _with_features(sample, lexicon).select("_features", F.col("label").cast("double").alias("label"), "calibrates")
+    ready = sample.select(_features(lexicon), F.col("label").cast("double").alias("label"), "calibrates")
     ready = ready.coalesce(1 + sample_rows // 20_000).checkpoint()
     trees = GBTClassifier(featuresCol="_features", labelCol="label", predictionCol="_class", maxIter=15, maxDepth=3,
                           stepSize=0.3, seed=7, checkpointInterval=-1)
@@ -109,15 +110,19 @@ def train_toxicity(labelled: DataFrame, sample_rows: int = SAMPLE_ROWS) -> tuple
 
 
 def score_toxicity(docs: DataFrame, lexicon: list[str], model: PipelineModel | float) -> DataFrame:
-    """Add ``score`` from 0 to 1 to rows with a ``text``; a null text is scored as empty."""
+    """Add ``score`` from 0 to 1 to rows with a ``text``; a null text is scored as empty.
+
+    A ``score`` column of the input is replaced.
+    """
     if isinstance(model, float):
         return docs.withColumn("score", F.lit(model))
     trees, steps = model.stages
-    margins = trees.transform(_with_features(docs, lexicon)).withColumn("_margin", vector_to_array("_raw")[1])
+    # The models add columns of fixed names, so those of the input stay together in one.
+    rows = docs.drop("score").select(F.struct("*").alias("row"), _features(lexicon))
+    margins = trees.transform(rows).withColumn("_margin", vector_to_array("_raw")[1])
     # A trace of the margin itself orders texts that share a calibrated step.
     fine = 1 / (1 + F.exp(-F.col("_margin")))
-    return (steps.transform(margins).withColumn("score", 0.999 * F.col("_score") + 0.001 * fine)
-            .drop("_features", "_raw", "_probability", "_class", "_margin", "_score"))
+    return steps.transform(margins).select("row.*", (0.999 * F.col("_score") + 0.001 * fine).alias("score"))
 
 
 def scored_documents(spark: SparkSession, folder: str) -> DataFrame:

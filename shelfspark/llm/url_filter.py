@@ -15,6 +15,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shelfspark.llm.rows import free_name
 from shelfspark.operators.graph import connected_components
 
 
@@ -89,13 +90,14 @@ def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES
     groups = connected_components(links, "src", "dst").select(F.col("v").alias("url"), F.col("label").alias("group"))
     judged = groups.withColumns({"host": host(F.col("url")), "path": path(F.col("url"))})
     blocked = judged.where(_first_rule(rules, lambda r: r.verdict) == "block").select("group").distinct()
-    tainted = groups.join(blocked, "group", "left_semi").select(F.col("url").alias("_url"), F.lit(True).alias("_blocked"))
+    own, alias, by_alias = (free_name(pages, n) for n in ("own_verdict", "alias", "blocked_by_alias"))
+    tainted = groups.join(blocked, "group", "left_semi").select(F.col("url").alias(alias), F.lit(True).alias(by_alias))
     # Only urls without a rule look their group up, each distinct url once.
     ruled = pages.drop("host", "path", "rule", "verdict").withColumns({"host": host(F.col(url_col)), "path": path(F.col(url_col))})
-    ruled = ruled.withColumns({"rule": _first_rule(rules, lambda r: r.host + r.path), "_own": _first_rule(rules, lambda r: r.verdict)})
-    joined = ruled.join(tainted, F.col(url_col) == F.col("_url"), "left")
-    verdict = F.coalesce("_own", F.when(F.col("_blocked"), "block"), F.lit("allow"))
-    return joined.withColumn("verdict", verdict).drop("_own", "_url", "_blocked")
+    ruled = ruled.withColumns({"rule": _first_rule(rules, lambda r: r.host + r.path), own: _first_rule(rules, lambda r: r.verdict)})
+    joined = ruled.join(tainted, F.col(url_col) == F.col(alias), "left")
+    verdict = F.coalesce(own, F.when(F.col(by_alias), "block"), F.lit("allow"))
+    return joined.withColumn("verdict", verdict).drop(own, alias, by_alias)
 
 
 def judged_pages(spark: SparkSession, folder: str) -> DataFrame:

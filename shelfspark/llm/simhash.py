@@ -22,7 +22,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.llm.rows import free_name
+from shelfspark.llm.rows import free_name, row_key
 from shelfspark.operators.graph import connected_components
 from shelfspark.session import ensure_checkpoint_dir
 
@@ -156,12 +156,15 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3,
                          radius: int = 3) -> DataFrame:
-    """The rows of ``docs`` whose id is the smallest of its group, one row per id."""
-    groups = near_duplicates(docs, id_col, text_col, shingle_words, radius)
-    first = free_name(docs, "first")
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias(first)).distinct()
-    rows = docs.join(kept, F.col(id_col).eqNullSafe(F.col(first)), "left_semi")
-    return rows.dropDuplicates([id_col])
+    """One row of ``docs`` for each group of near duplicates: that with the smallest known id.
+
+    Groups depend on texts alone, so unrelated texts stay even if they share an id or have none.
+    """
+    key = free_name(docs, "key")
+    keyed = docs.withColumn(key, F.struct(F.col(id_col).isNull().alias("no_id"), row_key(id_col, text_col).alias("row")))
+    groups = near_duplicates(keyed, key, text_col, shingle_words, radius)
+    kept = groups.where("doc_id = component_id").select(F.col("doc_id").alias(key)).distinct()
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).drop(key)
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:

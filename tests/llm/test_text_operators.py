@@ -81,6 +81,15 @@ def test_simhash_groups_match_brute_force(spark):
     assert sorted(r.doc_id for r in kept) == sorted(set(least.values()))
 
 
+def test_near_duplicates_keep_unrelated_texts_without_own_ids(spark):
+    rng = random.Random(6)
+    a, b, c, d, e = (" ".join(f"v{rng.randrange(3000)}" for _ in range(60)) for _ in range(5))
+    texts = [(None, a), (None, b), (None, b), (None, c), (3, c), (7, c), (7, d), (8, e), (8, e)]
+    kept = simhash.drop_near_duplicates(_docs(spark, texts))
+    assert {(r.doc_id, r.text) for r in kept.collect()} == {(None, a), (None, b), (3, c), (7, d), (8, e)}
+    assert kept.count() == 5 and kept.columns == ["doc_id", "text", "print", "line"]
+
+
 def test_simhash_bits_by_majority():
     import xxhash
     grams = [b"a b c", b"b c a", b"c a b", b"a b c"]

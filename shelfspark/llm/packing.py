@@ -2,7 +2,7 @@
 
 The cost of a piece of text is linear in its tokens plus quadratic for attention within it.
 Pieces are placed in descending cost, each into the cheapest sequence that still has room for
-it. A piece that fits nowhere whole is cut to fill the cheapest open sequence.
+it. A piece that fits nowhere whole is cut to fill the sequence with the most room.
 
 Each task packs its documents in rounds of a bounded number of tokens, so neither memory nor
 any shuffle grows with the corpus. The sequences of a round exactly hold its tokens: all are
@@ -62,30 +62,25 @@ def place(lengths: list[int], room: int) -> list[tuple[int, int, int, int, int]]
     sizes = [room] * (total // room) + [1 << b for b in reversed(range(room.bit_length())) if total % room >> b & 1]
     waiting = [(-min(n - s, room), d, s) for d, n in enumerate(lengths) for s in range(0, n, room)]
     heapq.heapify(waiting)
-    open_sequences = [(0.0, i) for i in range(len(sizes))]
-    heapq.heapify(open_sequences)
-    used = [0] * len(sizes)
+    # Open sequences by the room they have left, and the lowest cost for each such room.
+    by_room: list[list[tuple[float, int]]] = [[] for _ in range(room + 1)]
+    for i, size in enumerate(sizes):
+        by_room[size].append((0.0, i))
+    cheapest = np.array([s[0][0] if s else np.inf for s in by_room])
     pieces = []
     while waiting:
         need, document, start = heapq.heappop(waiting)
         need = -need
-        # The cheapest sequences first; those without room for the piece wait aside.
-        aside = []
-        while open_sequences and len(aside) < 16:
-            cost, i = heapq.heappop(open_sequences)
-            if sizes[i] - used[i] >= need:
-                break
-            aside.append((cost, i))
-        else:
-            cost, i = max(aside, key=lambda x: (sizes[x[1]] - used[x[1]], -x[0]))
-            aside.remove((cost, i))
-        for other in aside:
-            heapq.heappush(open_sequences, other)
-        length = min(need, sizes[i] - used[i])
-        pieces.append((document, start, length, i, used[i]))
-        used[i] += length
-        if used[i] < sizes[i]:
-            heapq.heappush(open_sequences, (cost + piece_cost(length), i))
+        left = need + int(cheapest[need:].argmin())
+        if cheapest[left] == np.inf:
+            left = int(np.flatnonzero(cheapest < np.inf)[-1])
+        cost, i = heapq.heappop(by_room[left])
+        length = min(need, left)
+        pieces.append((document, start, length, i, sizes[i] - left))
+        if length < left:
+            heapq.heappush(by_room[left - length], (cost + piece_cost(length), i))
+        for r in (left, left - length):
+            cheapest[r] = by_room[r][0][0] if by_room[r] else np.inf
         if length < need:
             heapq.heappush(waiting, (length - need, document, start + length))
     return pieces

@@ -94,6 +94,22 @@ def test_pieces_rebuild_every_document(spark):
         assert total <= 1024 and total & (total - 1) == 0
 
 
+def test_pieces_go_whole_into_the_cheapest_sequence_with_room():
+    rng = random.Random(8)
+    lengths = [rng.choice([rng.randrange(1, 1025), rng.randrange(500, 700)]) for _ in range(1500)]
+    pieces = packing.place(lengths, 1024)
+    room, cost = defaultdict(int), defaultdict(float)
+    for _, _, length, sequence, _ in pieces:
+        room[sequence] += length
+    for document, start, length, sequence, _ in pieces:
+        need = lengths[document] - start
+        fits = [cost[s] for s, left in room.items() if left >= need]
+        assert (length == need and cost[sequence] == min(fits)) if fits else length == room[sequence] == max(room.values())
+        room[sequence] -= length
+        cost[sequence] += packing.piece_cost(length)
+    assert not any(room.values())
+
+
 def test_jump_hash_moves_rows_only_into_the_new_shard(spark):
     keys = np.random.default_rng(1).integers(0, 2**63, 20_000).astype("u8")
     for n in (1, 2, 39, 40):

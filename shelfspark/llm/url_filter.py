@@ -75,8 +75,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     own_host = host(url)
     absolute = F.transform(targets, lambda t: F.when(t.contains("://"), t).when(t.startswith("/"), F.concat(F.lit("https://"), own_host, t)))
     plain = F.when(own_host != "", F.concat(F.lit("https://"), own_host, F.regexp_replace(path(url), r"(/|\.html?)$", "")))
-    stated = F.when(html.contains("canonical") | html.contains("refresh"), absolute)
-    both = F.array_compact(F.concat(F.coalesce(stated, F.array().cast("array<string>")), F.array(plain)))
+    both = F.array_compact(F.concat(F.coalesce(absolute, F.array().cast("array<string>")), F.array(plain)))
     return pages.select(url.alias("src"), F.explode(both).alias("dst")).where("src is not null and src <> dst").distinct()
 
 

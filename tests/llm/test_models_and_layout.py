@@ -152,3 +152,13 @@ def test_url_rules_and_aliases(spark):
     assert got[5] == ("d.org", "/", None, "allow")
     assert got[6] == ("", "", None, "allow") == got[7]
     assert got[8] == ("x.com", "", None, "allow") and got[9][2] == "com/"
+
+
+def _links(spark, *pages):
+    return {tuple(r) for r in url_filter.page_links(spark.createDataFrame(pages, "url string, html string")).collect()}
+
+
+def test_page_links_in_any_letter_case(spark):
+    links = _links(spark, ("https://a.org/1", '<META HTTP-EQUIV="Refresh" CONTENT="0; URL=https://b.org/2">'),
+                   ("https://a.org/3", '<LINK REL="CANONICAL" HREF="https://b.org/4">'))
+    assert {("https://a.org/1", "https://b.org/2"), ("https://a.org/3", "https://b.org/4")} <= links

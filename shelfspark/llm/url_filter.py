@@ -60,23 +60,54 @@ def _first_rule(rules: Sequence[Rule], pick) -> Column:
     return found
 
 
+def _without_dots(path: Column) -> Column:
+    """``path`` with its ``.`` and ``..`` segments applied."""
+    def step(done: Column, segment: Column) -> Column:
+        return (F.when(segment == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(1))))
+                .when(segment == ".", done).otherwise(F.concat(done, F.array(segment))))
+
+    # The empty segment before the first slash stays; dots at the end name a folder.
+    segments = F.split(F.regexp_replace(path, r"(/\.\.?)$", "$1/"), "/")
+    kept = F.aggregate(F.slice(segments, 2, F.size(segments)), F.array(F.lit("")), step)
+    return F.when(path.contains("/."), F.array_join(kept, "/")).otherwise(path)
+
+
+def _resolved(url: Column, target: Column) -> Column:
+    """The address that ``target`` means on the page ``url``; null for mail, scripts and the like."""
+    scheme, own_path = F.regexp_extract(url, r"^[^:/?#]+(?=://)", 0), path(url)
+    site = F.when((scheme != "") & (host(url) != ""), F.concat(scheme, F.lit("://"), host(url)))
+    target_path, rest = F.regexp_extract(target, r"^[^?#]*", 0), F.regexp_extract(target, r"[?#].*$", 0)
+    folder = F.when(own_path == "", "/").otherwise(F.regexp_extract(own_path, r"^.*/", 0))
+    return (F.when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*://"), target)
+            .when(target.rlike(r"^[A-Za-z][A-Za-z0-9+.-]*:"), F.lit(None))
+            .when(target.startswith("//"), F.concat(F.nullif(scheme, F.lit("")), F.lit(":"), target))
+            .when(target_path == "", F.concat(site, own_path, rest))
+            .when(target.startswith("/"), F.concat(site, _without_dots(target_path), rest))
+            .otherwise(F.concat(site, _without_dots(F.concat(folder, target_path)), rest)))
+
+
+def _plain(url: Column) -> Column:
+    """https, without query, fragment, closing slash or ``.html``; null without a host."""
+    return F.when(host(url) != "", F.concat(F.lit("https://"), host(url), F.regexp_replace(path(url), r"(/|\.html?)$", "")))
+
+
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(src, dst) links between equivalent urls that the pages themselves state.
 
-    These are canonical links, refreshes to another url, and the plain spelling of the url:
-    https, without query, fragment, closing slash or ``.html``. Relative targets are resolved
-    against the host.
+    These are canonical links, refreshes to another url, and the plain spellings of the url and
+    of these targets: https, without query, fragment, closing slash or ``.html``. Relative
+    targets are resolved against the page's url.
     """
     html, url = F.col(html_col), F.col(url_col)
     link = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*>""", 0)
     refresh = F.regexp_extract(html, r"""(?i)<meta\b[^>]*\bhttp-equiv=["']?refresh\b[^>]*>""", 0)
-    targets = F.array(F.regexp_extract(link, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1),
-                      F.regexp_extract(refresh, r"""(?i)\burl=["']?([^"'\s>]+)""", 1))
-    own_host = host(url)
-    absolute = F.transform(targets, lambda t: F.when(t.contains("://"), t).when(t.startswith("/"), F.concat(F.lit("https://"), own_host, t)))
-    plain = F.when(own_host != "", F.concat(F.lit("https://"), own_host, F.regexp_replace(path(url), r"(/|\.html?)$", "")))
-    both = F.array_compact(F.concat(F.coalesce(absolute, F.array().cast("array<string>")), F.array(plain)))
-    return pages.select(url.alias("src"), F.explode(both).alias("dst")).where("src is not null and src <> dst").distinct()
+    targets = F.array_distinct(F.array(F.lit(""), F.regexp_extract(link, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1),
+                                       F.regexp_extract(refresh, r"""(?i)\burl=["']?([^"'\s>]+)""", 1)))
+    stated = pages.select(url.alias("src"), F.explode(targets).alias("target"))
+    # An empty target is the page itself.
+    stated = stated.select("src", F.when(F.col("target") == "", F.col("src")).otherwise(_resolved(F.col("src"), F.col("target"))).alias("to"))
+    links = stated.select("src", F.explode(F.array(F.col("to"), _plain(F.col("to")))).alias("dst"))
+    return links.where("src <> dst").distinct()
 
 
 def judge_urls(pages: DataFrame, links: DataFrame, rules: Sequence[Rule] = RULES, url_col: str = "url") -> DataFrame:

@@ -162,3 +162,14 @@ def test_page_links_in_any_letter_case(spark):
     links = _links(spark, ("https://a.org/1", '<META HTTP-EQUIV="Refresh" CONTENT="0; URL=https://b.org/2">'),
                    ("https://a.org/3", '<LINK REL="CANONICAL" HREF="https://b.org/4">'))
     assert {("https://a.org/1", "https://b.org/2"), ("https://a.org/3", "https://b.org/4")} <= links
+
+
+def test_page_links_resolve_relative_targets(spark):
+    page = "http://x.org/a/b/c.html?q#f"
+    expected = {"next.html": "http://x.org/a/b/next.html", "../d": "http://x.org/a/d", "./": "http://x.org/a/b/", "../../../e?u=../f": "http://x.org/e?u=../f",
+                "?id=3": "http://x.org/a/b/c.html?id=3", "/g/./h": "http://x.org/g/h", "//other.org/a": "http://other.org/a", "..": "http://x.org/a/",
+                "go?to=http://y.org/": "http://x.org/a/b/go?to=http://y.org/", "https://z.org/i": "https://z.org/i"}
+    found = {dst for _, dst in _links(spark, *((page, f'<link rel="canonical" href="{t}">') for t in [*expected, "mailto:a"]))}
+    assert set(expected.values()) <= found and not any("mailto" in f for f in found)
+    assert ("http://y.org", "https://x.org/a") in _links(spark, ("http://y.org", '<link rel="canonical" href="http://x.org/a/">'))
+    assert ("http://y.org", "http://y.org/n") in _links(spark, ("http://y.org", '<link rel="canonical" href="n">'))

@@ -129,11 +129,13 @@ def drop_contaminated(docs: DataFrame, items: DataFrame, id_col: str = "doc_id",
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """Benchmark passages in every document: word counts, and the items found as a digest."""
-    found = benchmark_overlap(spark.read.parquet(f"{folder}/documents.parquet"),
-                              spark.read.parquet(f"{folder}/benchmark.parquet"))
+    """Benchmark passages in every document: word counts, and the items found as a digest.
+    Rows that repeat a document each get their row."""
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    found = benchmark_overlap(docs, spark.read.parquet(f"{folder}/benchmark.parquet"))
     listed = F.array_join(F.array_sort(F.transform("items", lambda i: i.cast("string"))), ",")
-    return found.select(
-        "doc.id", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
-        F.sha2(listed, 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"),
-    ).withColumnRenamed("id", "doc_id")
+    report = found.select(
+        "doc", "n_words", F.size("hit_words").cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        F.sha2(listed, 256).alias("items_sha256"), (F.size("hit_words") > 0).alias("contaminated"))
+    rows = docs.select(row_key("doc_id", "text").alias("doc")).join(report, "doc")
+    return rows.select(F.col("doc.id").alias("doc_id"), *report.columns[1:])

@@ -148,6 +148,14 @@ def test_leaked_documents_go_and_clean_ones_stay(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4] and kept.columns == docs.columns
 
 
+def test_repeated_documents_each_get_their_row(spark, tmp_path):
+    texts = [(1, "rare two"), (1, "rare two"), (None, "clean"), (None, "clean"), (2, None)]
+    _docs(spark, texts).write.parquet(f"{tmp_path}/documents.parquet")
+    spark.createDataFrame([(1, "rare two")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    rows = decontamination.contaminated_documents(spark, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.contaminated) for r in rows) == [(0, False), (0, False), (1, True), (1, True), (2, False)]
+
+
 def test_empty_tables(spark):
     none = _docs(spark, [(1, "x")]).limit(0)
     items = spark.createDataFrame([], "item_id long, text string")

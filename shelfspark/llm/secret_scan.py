@@ -1,7 +1,8 @@
 """Find credentials in texts and tell them from other long codes with a random forest.
 
-Candidates are long runs of code characters with a digit. A forest trained on labelled
-findings then removes false alarms such as checksums, card numbers and file names. It looks
+Candidates are long runs of code characters, and values of any length and characters that
+follow an assignment, a credential word or a user name in an address. A forest trained on
+labelled findings then removes false alarms such as checksums, long words and file names. It looks
 at a candidate's length and character kinds, how far its letter transitions and parts agree
 with the corpus dictionary, whether it stands in a path, and the words beside it.
 """
@@ -24,7 +25,16 @@ from pyspark.sql import functions as F
 from shelfspark.llm.rows import bounded_sample
 from shelfspark.session import ensure_checkpoint_dir
 
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_\-]{16,}")
+LONG_CODE = re.compile(r"[A-Za-z0-9+/_\-]{16,}")
+# What stands before a value: an assignment, or a credential word in running text.
+ASSIGNMENT = re.compile(r"[=:]+>?[ \t]*")
+CREDENTIAL_WORD = re.compile(
+    r"(?:pass(?:word|wort|phrase|code|wd)|pwd|kennwort|contraseña|mot de passe|secret|token|key|bearer|credential)s?"
+    r"[\"']?[ \t]+(?:(?:is|was|ist|war|es|est)[ \t]+)?", re.IGNORECASE)
+# Up to the closing quote, or to white space or the next name of a list such as a=1&b=2. Values
+# may start inside others, so each counts with its first 512 characters at most.
+VALUE = re.compile(r"""(?!//|[=:])(?:"([^"\n]{1,512})"|'([^'\n]{1,512})'|["']?([^\s"'](?:(?![&;,]["']?\w{1,64}["']?[=:])\S){0,511}))""")
+USER_PASSWORD = re.compile(r"(?<=[^\s:/]):([^\s/]{1,512})@(?=[\w\[])")
 DICTIONARY_WORDS = 5000
 SAMPLE_ROWS = 20_000
 CONTEXT_CHARS = 40
@@ -32,17 +42,30 @@ WORD_BINS = 12
 SECRET_PROBABILITY = 0.5
 
 
+def candidate_spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``, in order. Candidates may overlap."""
+    spans = {m.span() for m in LONG_CODE.finditer(text)} | {m.span(1) for m in USER_PASSWORD.finditer(text)}
+    for before in (ASSIGNMENT, CREDENTIAL_WORD):
+        for m in before.finditer(text):
+            if value := VALUE.match(text, m.end()):
+                start, end = value.span(value.lastindex)
+                if value.lastindex == 3:
+                    end = start + len(value[3].rstrip("\"'.,;:)]}>"))
+                if start < end:
+                    spans.add((start, end))
+    return sorted(spans)
+
+
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """(doc_id, start, candidate, before, after): every long code in whole texts, with the text
+    """(doc_id, start, candidate, before, after): every candidate in whole texts, with the text
     around it. Starts count characters from 0; null texts hold none."""
     kind = docs.schema[id_col].dataType.simpleString()
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             names, texts = batch.columns
-            rows = [(i, m.start(), m.group(), text[max(0, m.start() - CONTEXT_CHARS):m.start()], text[m.end():m.end() + CONTEXT_CHARS])
-                    for i, text in enumerate(t.as_py() for t in texts) if text
-                    for m in CANDIDATE.finditer(text) if any(map(str.isdigit, m.group()))]
+            rows = [(i, start, text[start:end], text[max(0, start - CONTEXT_CHARS):start], text[end:end + CONTEXT_CHARS])
+                    for i, text in enumerate(t.as_py() for t in texts) if text for start, end in candidate_spans(text)]
             if rows:
                 at, starts, *found = zip(*rows)
                 yield pa.RecordBatch.from_arrays([names.take(pa.array(at)), pa.array(starts), *map(pa.array, found)],

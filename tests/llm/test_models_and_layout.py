@@ -72,6 +72,15 @@ def test_secret_forest_tells_keys_from_checksums(spark):
     assert all(dict(texts)[r.doc_id][r.start:].startswith(r.candidate) for r in scored)
 
 
+def test_short_and_odd_secrets_are_candidates():
+    # Made-up credentials.
+    texts = {"password=Tr0ub4dor&3 now": "Tr0ub4dor&3", "the password is hunter2.": "hunter2", '{"token": "a b!c", "n": 1}': "a b!c",
+             "?token=abcdefgh&user=x": "abcdefgh", "ftp://me:p@ss!@host/x": "p@ss!", "use abcdefghijklmnopqrst here": "abcdefghijklmnopqrst",
+             "env:PASSWORD=s3cret": "s3cret", "the key token xyz": "xyz"}
+    for text, secret in texts.items():
+        assert secret in [text[a:b] for a, b in secret_scan.candidate_spans(text)], text
+
+
 def test_pieces_rebuild_every_document(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(_tokenizer())

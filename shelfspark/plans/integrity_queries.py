@@ -194,9 +194,12 @@ def cascade_delete(cat: Catalog, table: str, ids: DataFrame, id_col: str) -> tup
     number of rows removed per table (zero included).
 
     ``ids`` is a DataFrame of any size with one column ``id_col``; it is joined, never
-    collected. An id that ``table`` does not hold removes nothing, not even orphan rows.
+    collected. With a document or author id that ``table`` does not hold, orphan rows that
+    name it go too; a book id that no book has removes nothing.
     """
-    d = cat.table(table).join(ids.select(id_col), id_col, "left_semi").select(F.col(id_col).alias("_del")).distinct()
+    if table == "book":
+        ids = cat.book.join(ids.select(id_col), id_col, "left_semi")
+    d = ids.select(F.col(id_col).alias("_del")).where(F.col("_del").isNotNull()).distinct()
     targets = [(table, id_col)] + CASCADES[table]
     state, counts = {}, []
     for t, col in targets:

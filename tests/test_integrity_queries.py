@@ -95,3 +95,17 @@ def test_deleting_an_absent_book_keeps_its_orphans(spark, tmp_path):
         delete(spark, cat, ids, out=out)
         assert spark.read.parquet(f"{out}/book_author.parquet").count() == 2
         assert spark.read.parquet(f"{out}/book_edition.parquet").count() == 1
+
+
+def test_deleting_absent_documents_and_authors_removes_their_orphans(spark, tmp_path):
+    from shelfspark.catalog import from_frames
+    documents = spark.createDataFrame([(1, "Dune")], "doc_id long, title string")
+    authors = spark.createDataFrame([(1, "Ann")], "author_id long, author_name string")
+    stats = spark.createDataFrame([(1, 9), (2, 9), (3, 1), (4, None)], "stat_id long, doc_id long")
+    links = spark.createDataFrame([(1, 5, 9), (2, 5, 1)], "link_id long, book_id long, doc_id long")
+    wrote = spark.createDataFrame([(5, 8), (5, 1), (5, None)], "book_id long, author_id long")
+    cat = from_frames(spark, archive_document=documents, author=authors, archive_stats=stats, book_archive_link=links, book_author=wrote)
+    doc_ids, author_ids = (spark.createDataFrame([(9,), (8,), (None,)], f"{c} long") for c in ("doc_id", "author_id"))
+    removed = dict(rows_of_spark(iq.cascade_delete_documents(spark, cat, doc_ids, out=str(tmp_path / "documents"))))
+    assert removed == {"archive_document": 0, "archive_stats": 2, "book_archive_link": 1}
+    assert dict(rows_of_spark(iq.cascade_delete_authors(spark, cat, author_ids, out=str(tmp_path / "authors")))) == {"author": 0, "book_author": 1}

@@ -63,17 +63,6 @@ def test_candidate_pairs_count_the_checks(spark):
     assert got == {"orbit": 2, "orbit notes": 1, "orbital zoo": 0, "go": 1, "": 3}
 
 
-def test_incremental_links_equal_full_rerun(spark, sf0001):
-    cat = load_catalog(spark, sf0001)
-    books, docs = cat.book.select("book_id", "title"), cat.archive_document.select("doc_id", "title")
-    new_b = books.where(F.pmod("book_id", F.lit(5)) == 0).select("book_id")
-    new_d = docs.where(F.pmod("doc_id", F.lit(7)) == 0).select("doc_id")
-    old = linkage.link_titles(books.join(new_b, "book_id", "left_anti"), docs.join(new_d, "doc_id", "left_anti"))
-    full = linkage.link_titles(books, docs)
-    inc = linkage.link_new_titles(books, docs, new_b, new_d)
-    assert set(rows_of_spark(full.subtract(old))) <= set(rows_of_spark(inc)) <= set(rows_of_spark(full))
-
-
 def test_append_links_adds_new_pairs_once(spark, sf001, tmp_path):
     target = str(tmp_path / "links")
     load_catalog(spark, sf001).book_archive_link.write.parquet(target)

@@ -60,7 +60,8 @@ def _ranked(suffixes: DataFrame, names: list[str]) -> DataFrame:
 
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                   min_words: int = MIN_WORDS) -> DataFrame:
-    """(doc, start, length) of line runs that copy an earlier run of at least ``min_words`` words."""
+    """(doc, start, length) of lines to cut: runs of at least ``min_words`` words that copy an
+    earlier run, without what they share with it."""
     ensure_checkpoint_dir(docs.sparkSession)
     lines = _lines(docs, id_col, text_col).checkpoint()
     runs = _shortest_runs(lines, min_words).distinct()
@@ -91,8 +92,10 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     first = named.groupBy(*interval).agg(F.min(F.struct("doc", "start")).alias("first"), F.count("*").alias("n"))
     # Cut off from its grouping, so that the join has shuffles of its own and splits common runs.
     first = first.where("n > 1").drop("n").checkpoint()
-    return (named.join(first, interval)
-            .where(F.struct("doc", "start") != F.col("first")).select("doc", "start", "length"))
+    copies = named.join(first, interval).where(F.struct("doc", "start") != F.col("first"))
+    # Where a run overlaps its own first copy, that copy stays whole.
+    after_first = F.greatest("start", F.when(F.col("doc") == F.col("first.doc"), F.col("first.start") + F.col("length")))
+    return copies.select("doc", after_first.alias("start"), (F.col("start") + F.col("length") - after_first).alias("length"))
 
 
 def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -100,7 +103,7 @@ def drop_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """``docs`` with later copies of repeated line runs cut from the text.
 
     A run is deleted if it has at least ``min_words`` words and an earlier copy, by id and
-    line; shorter repeated lines stay. All input columns are kept, and ``removed_lines``
+    line; shorter repeated lines stay. Of a passage that repeats back to back, one copy stays. All input columns are kept, and ``removed_lines``
     lists the deleted line numbers from 0 (empty for untouched rows). Null texts stay null
     and empty texts stay empty. Rows that repeat both id and text are one document and are
     cut alike. Null ids sort first. A ``removed_lines`` column of the input is replaced.

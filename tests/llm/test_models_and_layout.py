@@ -182,3 +182,21 @@ def test_page_links_resolve_relative_targets(spark):
     assert set(expected.values()) <= found and not any("mailto" in f for f in found)
     assert ("http://y.org", "https://x.org/a") in _links(spark, ("http://y.org", '<link rel="canonical" href="http://x.org/a/">'))
     assert ("http://y.org", "http://y.org/n") in _links(spark, ("http://y.org", '<link rel="canonical" href="n">'))
+
+
+def test_pages_that_differ_in_their_query_are_judged_apart(spark):
+    pages = spark.createDataFrame(
+        [(i, f"https://forum.org/view?id={i}", f'<link rel="canonical" href="{"http://b.net/fr/1?a=1&amp;b=2" if i == 1 else ""}">') for i in (1, 2, 3)]
+        + [(4, "http://forum.org/view/?id=1", "")], "page_id long, url string, html string")
+    links = url_filter.page_links(pages)
+    assert ("https://forum.org/view?id=1", "http://b.net/fr/1?a=1&b=2") in {tuple(r) for r in links.collect()}
+    assert {r.page_id: r.verdict for r in url_filter.judge_urls(pages, links).collect()} == {1: "block", 2: "allow", 3: "allow", 4: "block"}
+
+
+def test_secret_candidates_are_whole_and_few():
+    # Made-up credentials.
+    value = "ab#1" * 500
+    text = f"password={value} now"
+    assert value in {text[a:b] for a, b in secret_scan.candidate_spans(text)}
+    for text in ("=a" * 100_000, "a:a" * 70_000, "k=v&" * 50_000, 'x="' * 70_000, "a:b@" * 50_000):
+        assert sum(b - a for a, b in secret_scan.candidate_spans(text)) <= 5 * len(text)

@@ -1,6 +1,5 @@
 """Corpus operators on small made-up texts, compared with brute-force versions."""
 
-import hashlib
 import random
 import re
 
@@ -28,15 +27,16 @@ def _passages(seed=1):
 
 
 def _cut_by_hand(texts, least):
-    seen, cut = set(), {}
+    seen, cut = {}, {}
     for key in sorted({(i is not None, i or 0, t) for i, t in texts if t is not None}):
         lines, gone = key[2].split("\n"), set()
         for s in range(len(lines)):
             for e in range(s, len(lines)):
                 run = tuple(lines[s:e + 1])
                 if sum(len(x.split()) for x in run) >= least:
-                    gone.update(range(s, e + 1) if run in seen else ())
-                    seen.add(run)
+                    doc, end = seen.setdefault(run, (key, e + 1))
+                    if (doc, end) != (key, e + 1):
+                        gone.update(range(max(s, end) if doc == key else s, e + 1))
         cut[key] = sorted(gone)
     return cut
 
@@ -57,6 +57,13 @@ def test_repeated_lines_match_brute_force(spark):
         assert r.text == "\n".join(x for i, x in enumerate(lines) if i not in gone)
 
 
+def test_one_copy_of_a_passage_that_repeats_at_once_stays(spark):
+    line = " ".join(f"w{i}" for i in range(25))
+    texts = [(1, "\n".join([line] * 4)), (2, "\n".join([line] * 3))]
+    rows = line_dedup.drop_repeated_lines(_docs(spark, texts)).collect()
+    assert {r.doc_id: r.removed_lines for r in rows} == {1: [2, 3], 2: [0, 1, 2]}
+
+
 def test_simhash_groups_match_brute_force(spark):
     rng = random.Random(2)
     base = [[f"v{rng.randrange(3000)}" for _ in range(300)] for _ in range(12)]
@@ -164,4 +171,3 @@ def test_empty_tables(spark):
     assert decontamination.benchmark_overlap(none, items).count() == 0
     clean = decontamination.benchmark_overlap(_docs(spark, [(1, "a b")]), items).first()
     assert clean.n_words == 2 and clean.hit_words == [] and clean["items"] == []
-    assert hashlib.sha256(b"").hexdigest().startswith("e3b0")

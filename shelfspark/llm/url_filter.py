@@ -87,16 +87,20 @@ def _resolved(url: Column, target: Column) -> Column:
 
 
 def _plain(url: Column) -> Column:
-    """https, without query, fragment, closing slash or ``.html``; null without a host."""
-    return F.when(host(url) != "", F.concat(F.lit("https://"), host(url), F.regexp_replace(path(url), r"(/|\.html?)$", "")))
+    """https, without fragment, closing slash or ``.html``; null without a host.
+
+    The query stays: pages that differ in it are different pages.
+    """
+    query = F.regexp_extract(_rest(url), r"^[^?#]*(\?[^#]+)", 1)
+    return F.when(host(url) != "", F.concat(F.lit("https://"), host(url), F.regexp_replace(path(url), r"(/|\.html?)$", ""), query))
 
 
 def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """(src, dst) links between equivalent urls that the pages themselves state.
 
     These are canonical links, refreshes to another url, and the plain spellings of the url and
-    of these targets: https, without query, fragment, closing slash or ``.html``. Relative
-    targets are resolved against the page's url.
+    of these targets: https, without fragment, closing slash or ``.html``. Relative targets are
+    resolved against the page's url, after ``&amp;`` in them is read as ``&``.
     """
     html, url = F.col(html_col), F.col(url_col)
     link = F.regexp_extract(html, r"""(?i)<link\b[^>]*\brel=["']?canonical\b[^>]*>""", 0)
@@ -104,6 +108,7 @@ def page_links(pages: DataFrame, url_col: str = "url", html_col: str = "html") -
     targets = F.array_distinct(F.array(F.lit(""), F.regexp_extract(link, r"""(?i)\bhref=["']?([^"'\s>]+)""", 1),
                                        F.regexp_extract(refresh, r"""(?i)\burl=["']?([^"'\s>]+)""", 1)))
     stated = pages.select(url.alias("src"), F.explode(targets).alias("target"))
+    stated = stated.withColumn("target", F.replace("target", F.lit("&amp;"), F.lit("&")))
     # An empty target is the page itself.
     stated = stated.select("src", F.when(F.col("target") == "", F.col("src")).otherwise(_resolved(F.col("src"), F.col("target"))).alias("to"))
     links = stated.select("src", F.explode(F.array(F.col("to"), _plain(F.col("to")))).alias("dst"))

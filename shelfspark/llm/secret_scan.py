@@ -31,10 +31,11 @@ ASSIGNMENT = re.compile(r"[=:]+>?[ \t]*")
 CREDENTIAL_WORD = re.compile(
     r"(?:pass(?:word|wort|phrase|code|wd)|pwd|kennwort|contraseña|mot de passe|secret|token|key|bearer|credential)s?"
     r"[\"']?[ \t]+(?:(?:is|was|ist|war|es|est)[ \t]+)?", re.IGNORECASE)
-# Up to the closing quote, or to white space or the next name of a list such as a=1&b=2. Values
-# may start inside others, so each counts with its first 512 characters at most.
-VALUE = re.compile(r"""(?!//|[=:])(?:"([^"\n]{1,512})"|'([^'\n]{1,512})'|["']?([^\s"'](?:(?![&;,]["']?\w{1,64}["']?[=:])\S){0,511}))""")
-USER_PASSWORD = re.compile(r"(?<=[^\s:/]):([^\s/]{1,512})@(?=[\w\[])")
+# Up to the closing quote, or to white space or the next name of a list such as a=1&b=2.
+VALUE = re.compile(r"""(?!//|[=:])(?:"([^"\n]+)"|'([^'\n]+)'|["']?([^\s"'](?:(?![&;,]["']?\w{1,64}["']?[=:])\S)*))""")
+ADDRESS = re.compile(r"[^\s/]+")
+USER = re.compile(r"[^:]:")
+BEFORE_HOST = re.compile(r".*@(?=[\w\[])")
 DICTIONARY_WORDS = 5000
 SAMPLE_ROWS = 20_000
 CONTEXT_CHARS = 40
@@ -42,18 +43,38 @@ WORD_BINS = 12
 SECRET_PROBABILITY = 0.5
 
 
+def _value_spans(text: str, before: re.Pattern) -> set[tuple[int, int]]:
+    """Values that follow ``before``. Of values within each other that end alike, as in
+    ``a=b=c``, only the first and the last are listed."""
+    spans, first, last, reach = set(), None, None, 0
+    for m in before.finditer(text):
+        start = m.end()
+        if start < reach and text[start] not in "\"'=:" and not text.startswith("//", start):
+            last = start
+            continue
+        if value := VALUE.match(text, start):
+            if first:
+                spans |= {first, (last, first[1])}
+            first, (last, end) = None, value.span(value.lastindex)
+            if value.lastindex == 3:
+                reach = end
+                end = last + len(value[3].rstrip("\"'.,;:)]}>"))
+            first = (last, end)
+    return spans | ({first, (last, first[1])} if first else set())
+
+
 def candidate_spans(text: str) -> list[tuple[int, int]]:
-    """Start and end of every candidate in ``text``, in order. Candidates may overlap."""
-    spans = {m.span() for m in LONG_CODE.finditer(text)} | {m.span(1) for m in USER_PASSWORD.finditer(text)}
-    for before in (ASSIGNMENT, CREDENTIAL_WORD):
-        for m in before.finditer(text):
-            if value := VALUE.match(text, m.end()):
-                start, end = value.span(value.lastindex)
-                if value.lastindex == 3:
-                    end = start + len(value[3].rstrip("\"'.,;:)]}>"))
-                if start < end:
-                    spans.add((start, end))
-    return sorted(spans)
+    """Start and end of every candidate in ``text``, in order.
+
+    Candidates may overlap, but no character is in more than a few.
+    """
+    spans = {m.span() for m in LONG_CODE.finditer(text)} | _value_spans(text, ASSIGNMENT) | _value_spans(text, CREDENTIAL_WORD)
+    if "@" in text:
+        for part in ADDRESS.finditer(text):
+            # Found from both ends: one pattern for all of it would try every colon anew.
+            if "@" in part[0] and (user := USER.search(part[0])) and (host := BEFORE_HOST.match(part[0])):
+                spans.add((part.start() + user.end(), part.start() + host.end() - 1))
+    return sorted((start, end) for start, end in spans if start < end)
 
 
 def find_candidates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

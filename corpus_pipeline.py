@@ -22,7 +22,7 @@ def keep_good_quality(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Later copies of passages go, and documents that consist of nothing else."""
     cut = line_dedup.drop_repeated_lines(docs)
-    left = cut.where((F.size("removed_lines") == 0) | (F.trim("text") != ""))
+    left = cut.where((F.size("removed_lines") == 0) | F.col("text").rlike(r"\S"))
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(*docs.columns)
 
 

@@ -9,21 +9,18 @@ Written indexes are partitioned by field and by a hash bucket of the term, so a
 for a few terms reads only their buckets: the bucket of a literal term is constant
 folded and prunes partitions at planning time.
 
-A kept index follows its documents: ``refresh_index`` finds those that were added, changed
-or removed since it was written and tokenizes only these.
+``segments`` keeps an index that follows its documents.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import tokens
-from shelfspark.session import ensure_checkpoint_dir, read_output
 
 # BM25 parameters: term-frequency saturation and length normalization.
 K1 = 1.2
@@ -130,42 +127,6 @@ def read_index(spark: SparkSession, root: str) -> TextIndex:
                      terms=spark.read.schema(WRITTEN_TERMS).parquet(f"{root}/terms"), buckets=int(buckets))
 
 
-def refresh_index(docs: DataFrame, fields: Sequence[str], root: str, id_col: str = "doc_id") -> TextIndex:
-    """Open the index kept below ``root``, after bringing it up to date with ``docs``.
-
-    Without changes the written index is used as it is. Otherwise the next state is written
-    to a folder of its own: postings of unchanged documents are carried over, the others
-    are made anew. A state is listed in ``root/states`` once it is whole, so a failed run
-    leaves the last one in use. Earlier states stay on disk.
-    """
-    spark = docs.sparkSession
-    ensure_checkpoint_dir(spark)
-    # A null counts too: a text that moves to another field is a change.
-    content = F.xxhash64(*(c for f in fields for c in (F.col(f).isNull(), F.col(f))))
-    current = docs.select(F.col(id_col).alias("doc_id"), content.alias("content"))
-    states = read_output(spark, f"{root}/states", "number long, folder string")
-    last = states.orderBy(F.col("number").desc(), "folder").first()
-    if last is None:
-        rows = postings(docs, fields, id_col)
-    else:
-        held = spark.read.parquet(f"{root}/{last.folder}/documents")
-        same = ["doc_id", "content"]
-        changed = (current.join(held, same, "left_anti").unionByName(held.join(current, same, "left_anti"))
-                   .select("doc_id").distinct().checkpoint())
-        index = read_index(spark, f"{root}/{last.folder}")
-        if changed.isEmpty():
-            return index
-        anew = docs.join(changed.withColumnRenamed("doc_id", id_col), id_col, "left_semi")
-        rows = (index.postings.select(*POSTING_COLUMNS).join(changed, "doc_id", "left_anti")
-                .unionByName(postings(anew, fields, id_col)))
-    folder = f"state-{uuid4().hex[:12]}"
-    write_index(rows, f"{root}/{folder}", buckets_for(docs.count()))
-    current.write.parquet(f"{root}/{folder}/documents")
-    number = last.number + 1 if last else 1
-    spark.createDataFrame([(number, folder)], states.schema).coalesce(1).write.mode("append").parquet(f"{root}/states")
-    return read_index(spark, f"{root}/{folder}")
-
-
 def query_terms(spark: SparkSession, query: str) -> list[str]:
     """Distinct tokens of the query text, tokenized by the same Spark expression as the index."""
     row = spark.range(1).select(F.array_distinct(tokens(F.lit(query))).alias("t")).first()
@@ -200,20 +161,3 @@ def score(index: TextIndex, terms: Sequence[str]) -> DataFrame:
     return (contrib.select("doc_id", _relevance().alias("part"))
             .groupBy("doc_id").agg(F.round(F.sum("part"), 6).alias("score"))
             .where(F.col("score") > 0))
-
-
-def score_queries(index: TextIndex, queries: DataFrame) -> DataFrame:
-    """(query, doc_id, score) for many queries at once, from a written index.
-
-    ``queries`` holds a row (query, term) for each distinct term of each query. The postings
-    of all their terms are read once.
-    """
-    # At most as many values as the index has buckets; as literals they prune its partitions.
-    buckets = [r[0] for r in queries.select(term_bucket(F.col("term"), index.buckets)).distinct().collect()]
-    wanted = F.col("term_bucket").isin(buckets)
-    known = (index.terms.where(wanted).select("field", "term", "df").join(queries, "term")
-             .join(F.broadcast(index.stats.select("field", "n_docs", "avgdl")), "field"))
-    found = index.postings.where(wanted).select(*POSTING_COLUMNS).join(known, ["field", "term"])
-    return (found.select("query", "doc_id", _relevance().alias("part"))
-            .groupBy("query", "doc_id").agg(F.round(F.sum("part"), 6).alias("score"))
-            .where(F.col("score") > 0))

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog
 from shelfspark.functions.text import duckdb_spark_lower, tokens
-from shelfspark.operators import search
-from shelfspark.operators.relational import top_k, top_k_per_group
+from shelfspark.operators import search, segments
+from shelfspark.operators.relational import top_k
 from shelfspark.plans.common import as_catalog
 from shelfspark.plans.catalog_queries import linked_pairs
-from shelfspark.session import ensure_checkpoint_dir, new_output_dir, shared_dir
+from shelfspark.session import new_output_dir, shared_dir
 
 SEARCH_FIELDS = ("title", "subject")
 
@@ -123,23 +123,42 @@ def build_text_index(spark: SparkSession, source: str | Catalog, out: str | None
     return search.read_index(spark, out).postings.select("field", "term", "doc_id", "tf", "dl")
 
 
+def kept_index(spark: SparkSession, cat: Catalog, root: str | None = None) -> segments.SegmentedIndex:
+    """The index of ``cat``'s documents kept below ``root``, up to date with them.
+
+    By default each catalog folder has its index below the shared folder.
+    """
+    if root is None:
+        root = (f"{shared_dir(spark)}/shelfspark/kept-text-index-{sha256(cat.root.encode()).hexdigest()[:12]}"
+                if cat.root else new_output_dir(spark, "kept-text-index"))
+    return segments.refresh_segments(cat.archive_document, SEARCH_FIELDS, root)
+
+
 def document_scores(spark: SparkSession, source: str | Catalog, query: str = "history",
-                    index: search.TextIndex | str | None = None) -> DataFrame:
-    """(doc_id, score) for every document matching ``query``, with no cut."""
+                    index: search.TextIndex | str | None = None, k: int | None = None) -> DataFrame:
+    """(doc_id, score) for every document matching ``query``, or at least for the best ``k``.
+
+    ``index`` is a written index folder or a ``TextIndex``. Without one, a catalog folder is
+    searched through its kept index, which the first search writes. Documents in hand get
+    postings for the query's terms in the same job.
+    """
+    cat = as_catalog(spark, source)
     if isinstance(index, str):
         index = search.read_index(spark, index)
     terms = search.query_terms(spark, query)
-    return search.score(index or text_index(spark, source, terms), terms)
+    if index is None and cat.root:
+        asked = spark.createDataFrame([(query, t) for t in terms], "query string, term string")
+        return kept_index(spark, cat).scores(asked, k).select("doc_id", "score")
+    return search.score(index or text_index(spark, cat, terms), terms)
 
 
 def fulltext_search(spark: SparkSession, source: str | Catalog, query: str = "history", k: int = 10,
                     index: search.TextIndex | str | None = None) -> DataFrame:
     """The ``k`` documents ranking highest for ``query`` by BM25 over titles and subjects.
 
-    ``index`` is a written index folder or a ``TextIndex``; without one, postings for
-    the query terms are computed from the documents in the same job.
+    ``index`` is as in ``document_scores``.
     """
-    scores = document_scores(spark, source, query, index)
+    scores = document_scores(spark, source, query, index, k)
     best = top_k(scores, [F.col("score").desc(), F.col("doc_id").asc()], k)
     doc = as_catalog(spark, source).archive_document.select("doc_id", "title", "subject")
     return (best.join(doc, "doc_id")
@@ -163,18 +182,11 @@ def search_text_index(spark: SparkSession, source: str | Catalog, index: str | N
     """The ``k`` best documents for each subject that the archive was searched by, from a kept index.
 
     The first search writes the index below ``index``, later ones reuse it after indexing the
-    documents that changed since. By default each catalog folder has its index below the
-    shared folder. Subjects without a matching document have no rows.
+    documents that changed since. Subjects without a matching document have no rows.
     """
-    ensure_checkpoint_dir(spark)
     cat = as_catalog(spark, source)
-    if index is None:
-        index = (f"{shared_dir(spark)}/shelfspark/kept-text-index-{sha256(cat.root.encode()).hexdigest()[:12]}"
-                 if cat.root else new_output_dir(spark, "kept-text-index"))
-    kept = search.refresh_index(cat.archive_document, SEARCH_FIELDS, index)
+    kept = kept_index(spark, cat, index)
     subjects = cat.archive_responses.select(F.col("subject").alias("query")).distinct()
     queries = subjects.select("query", F.explode(F.array_distinct(tokens("query"))).alias("term")).checkpoint()
-    best = top_k_per_group(search.score_queries(kept, queries), ["query"], [F.col("score").desc(), F.col("doc_id")], k,
-                           spread="doc_id")
-    return best.join(cat.archive_document.select("doc_id", "title", "subject"), "doc_id").select(
+    return kept.best(queries, k).join(cat.archive_document.select("doc_id", "title", "subject"), "doc_id").select(
         "query", "rank", "doc_id", "title", "subject", "score")

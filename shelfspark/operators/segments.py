@@ -17,7 +17,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,8 +35,9 @@ SHAPES = "term string, shape long, tf array<int>, length array<int>, documents l
 FIELDS = "field int, documents long, length long"
 # Rows in a page of postings, the least that is read of them.
 PAGE_ROWS = 1000
-# Up to so many wanted shapes are named in the filter on postings; more are only joined.
-NAMED_SHAPES = 100
+# Up to so many wanted shapes are named in the filter on postings, as many as Parquet compares one
+# by one; more are only joined.
+NAMED_SHAPES = 10
 # Scores are rounded to six places, so a cut must leave room for that.
 _ROUNDING = 1e-6
 
@@ -102,9 +102,9 @@ class SegmentedIndex:
             wanted = self._needed(wanted, k)
         wanted = wanted.select("query", "term", "shape", "score").checkpoint()
         postings = self._all("postings", POSTINGS, queries)
-        few = wanted.select("term", "shape").distinct().limit(NAMED_SHAPES + 1).collect()
-        if few and len(few) <= NAMED_SHAPES:
-            postings = postings.where(reduce(or_, ((F.col("term") == r.term) & (F.col("shape") == r["shape"]) for r in few)))
+        few = [r[0] for r in wanted.select("shape").distinct().limit(NAMED_SHAPES + 1).collect()]
+        if len(few) <= NAMED_SHAPES:
+            postings = postings.where(F.col("shape").isin(few))
         found = postings.join(wanted, ["term", "shape"])
         if len(self.segments) > 1:
             later = reduce(DataFrame.unionByName, [read_output(self.spark, f"{s.folder}/documents", DOCUMENTS).select("doc_id", F.lit(i).alias("later"))

@@ -135,25 +135,23 @@ def kept_index(spark: SparkSession, cat: Catalog, root: str | None = None) -> se
 
 
 def document_scores(spark: SparkSession, source: str | Catalog, query: str = "history",
-                    index: search.TextIndex | str | None = None, k: int | None = None) -> DataFrame:
+                    index: search.TextIndex | segments.SegmentedIndex | str | None = None, k: int | None = None) -> DataFrame:
     """(doc_id, score) for every document matching ``query``, or at least for the best ``k``.
 
-    ``index`` is a written index folder or a ``TextIndex``. Without one, a catalog folder is
-    searched through its kept index, which the first search writes. Documents in hand get
-    postings for the query's terms in the same job.
+    ``index`` is a written index folder, a ``TextIndex`` or an opened ``kept_index``. Without one,
+    postings for the query's terms are computed from the documents in the same job.
     """
-    cat = as_catalog(spark, source)
     if isinstance(index, str):
         index = search.read_index(spark, index)
     terms = search.query_terms(spark, query)
-    if index is None and cat.root:
+    if isinstance(index, segments.SegmentedIndex):
         asked = spark.createDataFrame([(query, t) for t in terms], "query string, term string")
-        return kept_index(spark, cat).scores(asked, k).select("doc_id", "score")
-    return search.score(index or text_index(spark, cat, terms), terms)
+        return index.scores(asked, k).select("doc_id", "score")
+    return search.score(index or text_index(spark, source, terms), terms)
 
 
 def fulltext_search(spark: SparkSession, source: str | Catalog, query: str = "history", k: int = 10,
-                    index: search.TextIndex | str | None = None) -> DataFrame:
+                    index: search.TextIndex | segments.SegmentedIndex | str | None = None) -> DataFrame:
     """The ``k`` documents ranking highest for ``query`` by BM25 over titles and subjects.
 
     ``index`` is as in ``document_scores``.
@@ -167,7 +165,7 @@ def fulltext_search(spark: SparkSession, source: str | Catalog, query: str = "hi
 
 
 def search_linked_books(spark: SparkSession, source: str | Catalog, query: str = "history",
-                        index: search.TextIndex | str | None = None) -> DataFrame:
+                        index: search.TextIndex | segments.SegmentedIndex | str | None = None) -> DataFrame:
     """Books linked to documents matching ``query``: best score and number of matched documents."""
     cat = as_catalog(spark, source)
     scores = document_scores(spark, cat, query, index)

@@ -10,6 +10,7 @@ recomputation after a lost executor can never renumber them.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,10 @@ def assign_ids(df: DataFrame, order: Sequence[str | Column], start: int | Column
     )
 
 
-def next_id(table: DataFrame, id_col: str) -> Column:
-    """One more than the largest id in ``table`` (1 for an empty table), as a scalar subquery."""
-    return table.select(F.coalesce(F.max(id_col), F.lit(0)) + 1).scalar()
+def next_id(table: DataFrame, id_col: str, *referring: DataFrame) -> Column:
+    """One more than the largest id in ``table`` (1 for an empty table), as a scalar subquery.
+
+    Ids in ``referring`` tables count too, so that a new row takes over no orphans.
+    """
+    ids = reduce(DataFrame.unionByName, [t.select(id_col) for t in (table, *referring)])
+    return ids.select(F.coalesce(F.max(id_col), F.lit(0)) + 1).scalar()

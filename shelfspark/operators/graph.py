@@ -93,6 +93,25 @@ def connected_components(edges: DataFrame, a: str = "a", b: str = "b") -> DataFr
             return labels
 
 
+def grow_components(labels: DataFrame, members: DataFrame) -> DataFrame:
+    """What ``members`` change in components labelled before: (v, old, label) of each vertex.
+
+    ``labels`` holds (v, label), ``members`` (group, v) rows; the vertices of a group belong to one
+    component. ``old`` is null for a vertex without a label. The result with ``labels`` is that
+    of labelling everything again, as long as no group has lost a member. Only labels
+    that meet in a group enter the rounds, one vertex for each component; the others are left alone.
+    """
+    held = labels.select("v", F.col("label").alias("old"))
+    placed = members.join(held, "v", "left").select("group", "v", "old", F.coalesce("old", "v").alias("root"))
+    roots = placed.select("group", "root").distinct()
+    met = roots.groupBy("group").agg(F.min("root").alias("first"), F.max("root").alias("last")).where(F.col("first") < F.col("last"))
+    merged = connected_components(roots.join(met, "group").select("first", "root"), "first", "root").withColumnRenamed("v", "root")
+    new = placed.where(F.col("old").isNull()).select("v", "old").distinct()
+    vertices = held.unionByName(new).withColumn("root", F.coalesce("old", "v")).join(merged, "root", "left")
+    return (vertices.where(F.col("old").isNull() | (F.col("label") < F.col("old")))
+            .select("v", "old", F.coalesce("label", "root").alias("label")))
+
+
 def tagged(kind: int, col: str | Column) -> Column:
     """A vertex of a two-sided graph as (side, id), so sides sort before one another."""
     c = F.col(col) if isinstance(col, str) else col

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfspark.catalog import Catalog
+from shelfspark.catalog import Catalog, load_catalog
 from shelfspark.operators import graph as g
 from shelfspark.plans.common import as_catalog
-from shelfspark.session import new_output_dir
+from shelfspark.plans.ingest_queries import LIBRARY_TABLES, apply_library_ingest, writable_catalog
+from shelfspark.session import ensure_checkpoint_dir, new_output_dir, read_output
 
 NODE_LABELS = ("Author", "Book", "BookEdition", "ArchiveDocument", "ArchiveStats")
 EDGE_TYPES = ("WROTE", "HAS_EDITION", "HAS_STATS", "LINKED_TO")
@@ -235,6 +236,47 @@ def author_components(spark: SparkSession, source: str | Catalog) -> DataFrame:
             .select(F.col("v.id").alias("author_id"), F.col("label.id").alias("component")))
 
 
+def _lowest_id_per_key(table: DataFrame, id_col: str, key: str) -> DataFrame:
+    """``table`` with ``key`` left to the lowest id of the rows that share it."""
+    first = table.where(F.col(key).isNotNull()).groupBy(key).agg(F.min(id_col).alias(id_col))
+    return table.drop(key).join(first, id_col, "left").select(*table.columns)
+
+
+def update_author_components(spark: SparkSession, source: str | Catalog, target: str | None = None) -> DataFrame:
+    """Ingest library responses and report the earlier authors whose co-authorship group changed.
+
+    ``component`` is the group after the load; ``old_component`` the one before, null for an
+    author without a book until then. A key that several rows hold means the lowest id.
+
+    Rows are appended to the catalog folder ``target`` (default: a copy of the tables in a fresh
+    folder), and so are the changed groups, to its ``author_components``. Groups only merge, under
+    the lowest id, so an author's group is the lowest one written. A later load starts from
+    these and also takes in authorships that a failed or different job has left there.
+    """
+    ensure_checkpoint_dir(spark)
+    cat = as_catalog(spark, source)
+    root = writable_catalog(spark, cat, target, LIBRARY_TABLES)
+    written, schema = f"{root}/author_components", "author_id long, component long"
+    state = load_catalog(spark, root)
+    if read_output(spark, written, schema).isEmpty():
+        author_components(spark, state).write.mode("append").parquet(written)
+    held = read_output(spark, written, schema).groupBy(F.col("author_id").alias("v")).agg(F.min("component").alias("label"))
+
+    before = state.with_tables(
+        book=_lowest_id_per_key(state.book, "book_id", "cover_edition_key"),
+        author=_lowest_id_per_key(state.author, "author_id", "author_key"),
+        library_responses=cat.library_responses.unionByName(cat.library_next_pages))
+    added = apply_library_ingest(spark, before, root)
+
+    state = load_catalog(spark, root)
+    members = (state.book_author.where(F.col("author_id").isNotNull()).join(state.book.select("book_id"), "book_id", "left_semi")
+               .select(F.col("book_id").alias("group"), F.col("author_id").alias("v")))
+    changed = g.grow_components(held, members).select(
+        F.col("v").alias("author_id"), F.col("old").alias("old_component"), F.col("label").alias("component")).checkpoint()
+    changed.select("author_id", "component").write.mode("append").parquet(written)
+    return changed.join(added["author"].select("author_id"), "author_id", "left_anti")
+
+
 def link_clusters(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Clusters of books and documents joined by links whose two ends exist.
 

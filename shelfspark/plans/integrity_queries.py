@@ -83,12 +83,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return out
 
 
+def _required_ids() -> dict[str, dict[str, Column]]:
+    """Required columns of each table, with the id reported for a row that lacks them."""
+    return {t: {c: _row_id(t, c) for c in cols} for t, cols in REQUIRED_COLUMNS.items()}
+
+
+def _domains() -> dict[str, tuple[str, dict[str, Column]]]:
+    """Id column and rules by column of each table that has domains."""
+    by_table: dict[str, tuple[str, dict[str, Column]]] = {}
+    for t, rid, c, rule in DOMAIN_RULES:
+        by_table.setdefault(t, (rid, {}))[1][c] = F.expr(rule)
+    return by_table
+
+
 def check_not_null(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Rows breaking a NOT NULL rule: (table_name, row_id, column_name), each once."""
     cat = as_catalog(spark, source)
-    return _union([
-        ic.not_null_violations(cat.table(t), t, {c: _row_id(t, c) for c in cols}) for t, cols in REQUIRED_COLUMNS.items()
-    ])
+    return _union([ic.not_null_violations(cat.table(t), t, ids) for t, ids in _required_ids().items()])
 
 
 def _not_null_sql() -> str:
@@ -107,10 +118,7 @@ CHECK_NOT_NULL_SQL = _not_null_sql()
 def check_domain(spark: SparkSession, source: str | Catalog) -> DataFrame:
     """Values outside their domain: (table_name, row_id, column_name, value), each once."""
     cat = as_catalog(spark, source)
-    by_table: dict[str, tuple[str, dict]] = {}
-    for t, rid, c, rule in DOMAIN_RULES:
-        by_table.setdefault(t, (rid, {}))[1][c] = F.expr(rule)
-    return _union([ic.domain_violations(cat.table(t), t, rules, rid) for t, (rid, rules) in by_table.items()])
+    return _union([ic.domain_violations(cat.table(t), t, rules, rid) for t, (rid, rules) in _domains().items()])
 
 
 CHECK_DOMAIN_SQL = "\nUNION ALL\n".join(
@@ -150,18 +158,10 @@ CHECK_FOREIGN_KEYS_SQL = "\nUNION ALL\n".join(
 
 
 def catalog_integrity_report(spark: SparkSession, source: str | Catalog) -> DataFrame:
-    """Violation counts per (table, check, column) over all four kinds of checks."""
+    """Violation counts per (table, check, column) over all four kinds of checks, from one
+    scan of each table."""
     cat = as_catalog(spark, source)
-    nn = check_not_null(spark, cat).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("violations")) \
-        .select("table_name", F.lit("not_null").alias("check"), "column_name", "violations")
-    dom = check_domain(spark, cat).groupBy("table_name", "column_name").agg(F.count(F.lit(1)).alias("violations")) \
-        .select("table_name", F.lit("domain").alias("check"), "column_name", "violations")
-    uq = check_unique(spark, cat).groupBy("table_name", "key_columns").agg(F.count(F.lit(1)).alias("violations")) \
-        .select("table_name", F.lit("unique").alias("check"), F.col("key_columns").alias("column_name"), "violations")
-    fk = check_foreign_keys(spark, cat).groupBy("child_table", "child_column").agg(F.count(F.lit(1)).alias("violations")) \
-        .select(F.col("child_table").alias("table_name"), F.lit("foreign_key").alias("check"),
-                F.col("child_column").alias("column_name"), "violations")
-    return nn.unionByName(dom).unionByName(uq).unionByName(fk).where(F.col("violations") > 0)
+    return ic.violation_counts({t: cat.table(t) for t in REQUIRED_COLUMNS}, _required_ids(), _domains(), UNIQUE_KEYS, FOREIGN_KEYS)
 
 
 CATALOG_INTEGRITY_REPORT_SQL = f"""

@@ -1,3 +1,5 @@
+import re
+
 import pytest
 
 from shelfspark.catalog import from_frames, load_catalog
@@ -55,6 +57,22 @@ def test_hand_checks(spark):
                   ("book_archive_link", "doc_id", 2, 1)}
 
 
+def test_report_scans_each_table_once(spark, sf001):
+    plan = iq.catalog_integrity_report(spark, sf001)._jdf.queryExecution().optimizedPlan()
+    scans = re.findall(r"Relation \[", plan.toString())
+    assert len(scans) == len(iq.REQUIRED_COLUMNS)
+
+
+def test_report_counts_what_the_checks_list(spark):
+    report = set(rows_of_spark(iq.catalog_integrity_report(spark, small_catalog(spark))))
+    assert report == {
+        ("book", "not_null", "title", 1), ("book", "not_null", "has_fulltext", 1), ("book_author", "not_null", "book_id", 1),
+        ("book", "domain", "first_publish_year", 1), ("book_edition", "domain", "edition_number", 1),
+        ("book", "unique", "cover_edition_key", 1), ("book_author", "unique", "book_id,author_id", 1),
+        ("book_author", "foreign_key", "book_id", 1), ("book_archive_link", "foreign_key", "book_id", 1),
+        ("book_archive_link", "foreign_key", "doc_id", 1)}
+
+
 def test_cascade_delete_leaves_no_orphans(spark, tmp_path):
     cat = small_catalog(spark)
     out = str(tmp_path / "next")

@@ -148,6 +148,14 @@ def test_benchmark_passages_match_brute_force(spark, monkeypatch, broadcast):
     assert len(rows) == len({i for i, _ in docs})
 
 
+def test_items_of_many_lengths_take_one_pass_over_the_documents(spark, tmp_path):
+    _docs(spark, [(1, "a b c d")]).write.parquet(f"{tmp_path}/documents.parquet")
+    items = spark.createDataFrame([(n, " ".join("abcdefghijklmnop"[:n])) for n in range(1, 13)], "item_id long, text string")
+    found = decontamination.benchmark_overlap(spark.read.parquet(f"{tmp_path}/documents.parquet"), items)
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Relation [") == 1
+    assert found.first()["items"] == [1, 2, 3, 4]
+
+
 def test_leaked_documents_go_and_clean_ones_stay(spark):
     passage = " ".join(f"p{i}" for i in range(12))
     docs = _docs(spark, [(1, "so " + passage.upper()), (2, passage[:20]), (3, None), (4, "clean")])

@@ -56,6 +56,15 @@ def test_link_titles_plan_has_no_product(spark, sf001):
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan and "PythonUDF" not in plan and "BatchEvalPython" not in plan
 
 
+def test_pieces_of_titles_are_not_broadcast(spark):
+    books = spark.createDataFrame([(1, "orbit")], "book_id long, title string")
+    docs = spark.createDataFrame([(1, "In Orbit")], "doc_id long, title string")
+    pairs = linkage.candidate_pairs(books, docs)
+    assert rows_of_spark(pairs) == [("orbit", 1)]
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Join [piece" in plan and "BroadcastHashJoin [piece" not in plan
+
+
 def test_candidate_pairs_count_the_checks(spark):
     books = spark.createDataFrame([("Orbit",), ("ORBIT",), ("Orbit Notes",), ("Orbital Zoo",), ("go",), ("",), (None,)], "title string")
     docs = spark.createDataFrame([(1, "Orbit Notes"), (2, "In Orbit"), (3, "ago"), (4, "AGO")], "doc_id long, title string")

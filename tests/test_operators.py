@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from shelfspark.catalog import load_catalog
 from shelfspark.operators import linkage
-from shelfspark.operators.relational import top_k_per_group
+from shelfspark.operators.relational import distinct_by_key, top_k_per_group
 from shelfspark.plans import catalog_queries as cq
 from shelfspark.plans import linkage_queries as lq
 from shelfspark.plans import search_queries as sq
@@ -174,3 +174,11 @@ def test_fulltext_plan_reads_one_bucket_per_field(spark, sf001, tmp_path):
 def test_top_titles_match_sql(spark, request, folder_name):
     folder = request.getfixturevalue(folder_name)
     assert rows_of_spark(lq.approx_top_titles(spark, folder)) == rows_of_sql(duckdb_over(folder), lq.APPROX_TOP_TITLES_SQL)
+
+
+def test_distinct_by_key_deals_a_large_table_to_more_tasks(spark):
+    copies = spark.range(1000).selectExpr("id div 2 as id", "id div 4 as value")
+    for task_rows, tasks in ((100, 11), (5000, 1)):
+        found = distinct_by_key(copies, "id", task_rows)
+        assert found.rdd.getNumPartitions() == tasks
+        assert sorted(map(tuple, found.collect())) == [(i, i // 2) for i in range(500)]

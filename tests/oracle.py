@@ -6,6 +6,7 @@ import datetime
 import glob
 import math
 import os
+import re
 from collections import Counter
 
 import duckdb
@@ -51,3 +52,9 @@ def assert_same_rows(spark_rows: list[tuple], sql_rows: list[tuple], label: str
         raise AssertionError(
             f"{label}: {len(spark_rows)} spark rows vs {len(sql_rows)} sql rows; "
             f"only in spark {only_spark}; only in sql {only_sql}")
+
+
+def exchanges(df) -> list[str]:
+    """The physical plan of a DataFrame, top down, cut at its shuffles."""
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    return re.split(r" Exchange ", plan.split("== Initial Plan ==")[-1])

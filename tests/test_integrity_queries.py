@@ -1,6 +1,7 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfspark.catalog import from_frames, load_catalog
 from shelfspark.plans import integrity_queries as iq
@@ -127,3 +128,16 @@ def test_deleting_absent_documents_and_authors_removes_their_orphans(spark, tmp_
     removed = dict(rows_of_spark(iq.cascade_delete_documents(spark, cat, doc_ids, out=str(tmp_path / "documents"))))
     assert removed == {"archive_document": 0, "archive_stats": 2, "book_archive_link": 1}
     assert dict(rows_of_spark(iq.cascade_delete_authors(spark, cat, author_ids, out=str(tmp_path / "authors")))) == {"author": 0, "book_author": 1}
+
+
+def test_keys_are_not_combined_before_the_shuffle(spark):
+    from shelfspark.operators import integrity
+    from tests.oracle import exchanges
+
+    rows = spark.range(10).selectExpr("id div 2 as id", "id as other")
+    found = integrity.unique_violations(rows, "t", ["id"])
+    counted = integrity.violation_counts({"t": rows}, {"t": {"id": F.col("other")}}, {}, [("t", ["id"])], [("t", "other", "t", "id")])
+    assert found.count() == 5
+    assert {tuple(r) for r in counted.collect()} == {("t", "unique", "id", 5), ("t", "foreign_key", "other", 5)}
+    for df in (found, counted):
+        assert "Aggregate" not in exchanges(df)[-1]

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfspark.functions.text import tokens
+from shelfspark.operators.relational import deal_by_key
 
 # BM25 parameters: term-frequency saturation and length normalization.
 K1 = 1.2
@@ -31,6 +32,8 @@ B = 0.75
 DOCS_PER_BUCKET = 20_000
 MIN_BUCKETS, MAX_BUCKETS = 8, 4096
 TERM_BUCKETS = MIN_BUCKETS
+# Documents whose terms are counted by one task, about.
+TASK_DOCS = 20_000
 POSTING_COLUMNS = ["field", "term", "doc_id", "tf", "dl"]
 WRITTEN_POSTINGS = "term string, doc_id long, tf int, dl int, field string, term_bucket int"
 WRITTEN_TERMS = "term string, df long, field string, term_bucket int"
@@ -49,16 +52,16 @@ def term_bucket(term, buckets: int = TERM_BUCKETS):
 def postings(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id", terms: Sequence[str] | None = None) -> DataFrame:
     """(field, term, doc_id, tf, dl) for every term occurring in every field, or for ``terms`` only.
 
-    Term frequencies come from one aggregation keyed by (field, term, document), which
-    hashes a hot term's postings over all tasks.
+    For all terms, the tokens of a document are shuffled as one row, and each task counts the
+    terms of its own documents.
     """
-    per_field = None
-    for f in fields:
-        toks = docs.select(F.col(id_col).alias("doc_id"), F.lit(f).alias("field"), tokens(f).alias("toks"))
-        toks = toks.where(F.size("toks") > 0).select("field", "doc_id", F.size("toks").alias("dl"), "toks")
-        if terms is not None:
-            toks = toks.withColumn("toks", F.filter("toks", lambda t: t.isin(list(terms))))
-        per_field = toks if per_field is None else per_field.unionByName(toks)
+    cut = docs.select(F.col(id_col).alias("doc_id"), *[tokens(f).alias(f) for f in fields])
+    if terms is None:
+        cut = deal_by_key(cut, "doc_id", rows=docs.count(), task_rows=TASK_DOCS)
+    texts = F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("toks")) for f in fields])
+    per_field = cut.select("doc_id", F.inline(texts)).where(F.size("toks") > 0).withColumn("dl", F.size("toks"))
+    if terms is not None:
+        per_field = per_field.withColumn("toks", F.filter("toks", lambda t: t.isin(list(terms))))
     exploded = per_field.select("field", "doc_id", "dl", F.explode("toks").alias("term"))
     return (exploded.groupBy("field", "term", "doc_id")
             .agg(F.count(F.lit(1)).cast("int").alias("tf"), F.max("dl").cast("int").alias("dl"))
@@ -75,10 +78,12 @@ def field_stats(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id")
     return per_field.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
-def stats_from_postings(postings: DataFrame) -> DataFrame:
-    """The same statistics read off postings: each (field, document) has one length."""
-    per_doc = postings.groupBy("field", "doc_id").agg(F.max("dl").alias("dl"))
-    return per_doc.groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
+def distinct_field_stats(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id") -> DataFrame:
+    """The same statistics with repeated documents counted once, as their postings are."""
+    lengths = docs.select(id_col, *[F.size(tokens(f)).alias(f) for f in fields])
+    per_doc = deal_by_key(lengths, id_col).groupBy(id_col).agg(*[F.max(f).alias(f) for f in fields])
+    per_field = per_doc.select(F.inline(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("dl")) for f in fields])))
+    return per_field.where("dl > 0").groupBy("field").agg(F.count(F.lit(1)).alias("n_docs"), F.avg("dl").alias("avgdl"))
 
 
 @dataclass
@@ -97,8 +102,8 @@ def build_index(docs: DataFrame, fields: Sequence[str], id_col: str = "doc_id",
     return TextIndex(postings(docs, fields, id_col, terms), field_stats(docs, fields, id_col))
 
 
-def write_index(postings: DataFrame, root: str, buckets: int = TERM_BUCKETS) -> str:
-    """Write postings partitioned by (field, term bucket), sorted by term, plus the stats.
+def write_index(postings: DataFrame, stats: DataFrame, root: str, buckets: int = TERM_BUCKETS) -> str:
+    """Write postings partitioned by (field, term bucket), sorted by term, plus the ``stats`` of each field.
 
     Tasks take ranges of (field, bucket, term, document), so a hot term's postings are
     split over as many files as their number needs.
@@ -108,10 +113,8 @@ def write_index(postings: DataFrame, root: str, buckets: int = TERM_BUCKETS) ->
     (postings.withColumn("term_bucket", term_bucket(F.col("term"), buckets))
      .repartitionByRange(*order).sortWithinPartitions(*order)
      .write.mode("overwrite").partitionBy("field", "term_bucket").parquet(f"{root}/postings"))
-    # Statistics come from the written postings, so documents are tokenized only once.
+    stats.withColumn("buckets", F.lit(buckets)).write.mode("overwrite").parquet(f"{root}/stats")
     written = spark.read.schema(WRITTEN_POSTINGS).parquet(f"{root}/postings")
-    (stats_from_postings(written).withColumn("buckets", F.lit(buckets))
-     .write.mode("overwrite").parquet(f"{root}/stats"))
     # Document frequency per term, laid out like the postings, so a search reads one row.
     (written.groupBy("field", "term_bucket", "term").agg(F.count(F.lit(1)).alias("df"))
      .repartition("field", "term_bucket").sortWithinPartitions("term")

@@ -119,7 +119,8 @@ def build_text_index(spark: SparkSession, source: str | Catalog, out: str | None
     """
     out = out or new_output_dir(spark, "text-index")
     docs = as_catalog(spark, source).archive_document
-    search.write_index(search.postings(docs, SEARCH_FIELDS), out, search.buckets_for(docs.count()))
+    search.write_index(search.postings(docs, SEARCH_FIELDS), search.distinct_field_stats(docs, SEARCH_FIELDS), out,
+                       search.buckets_for(docs.count()))
     return search.read_index(spark, out).postings.select("field", "term", "doc_id", "tf", "dl")
 
 

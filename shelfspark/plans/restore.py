@@ -7,13 +7,16 @@ row is an orphan and goes too, so the restored tables pass every integrity check
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfspark.catalog import Catalog, table_path
+from shelfspark.operators.relational import deal_by_key
 from shelfspark.plans.common import as_catalog
 from shelfspark.plans.integrity_queries import DOMAIN_RULES, FOREIGN_KEYS, REQUIRED_COLUMNS, ROW_ID, UNIQUE_KEYS
-from shelfspark.session import ensure_checkpoint_dir, new_output_dir
+from shelfspark.session import new_output_dir
 
 PARENTS_FIRST = ["author", "book", "archive_document", "book_edition", "book_author", "archive_stats", "book_archive_link"]
 FALSE_IF_MISSING = {"has_fulltext"}
@@ -30,7 +33,7 @@ def _judge(rows: DataFrame, table: str, restored: str) -> DataFrame:
     for of_table, _, _, rule in DOMAIN_RULES:
         if of_table == table:
             broken = broken | ~F.coalesce(F.expr(rule), F.lit(True))
-    judged = (rows.fillna(False, subset=[c for c in columns if c in FALSE_IF_MISSING]).groupBy(*columns).agg(F.count(F.lit(1)).alias("copies"))
+    judged = (rows.fillna(False, subset=[c for c in columns if c in FALSE_IF_MISSING])
               .withColumn("reason", F.when(missing, "null").when(broken, "domain")))
 
     for child, column, parent, parent_column in FOREIGN_KEYS:
@@ -41,14 +44,22 @@ def _judge(rows: DataFrame, table: str, restored: str) -> DataFrame:
             judged = (judged.join(parents, column, "left")
                       .withColumn("reason", F.coalesce("reason", F.when(orphan, "orphan"))).drop("_found"))
 
+    # Copies share the first key of their table, so one shuffle by that key serves both to
+    # count them and to find other rows that hold it.
+    keys = [key for of_table, key in UNIQUE_KEYS if of_table == table]
+    judged = deal_by_key(judged, *keys[0], rows=rows.count()).groupBy(*columns, "reason").agg(F.count(F.lit(1)).alias("copies"))
+
     # The lowest id holds a key; the other columns decide between rows that share an id.
     first = [ROW_ID[table]] if table in ROW_ID else []
     order = F.struct(*first, *[c for c in columns if c not in first])
-    left, repeated = judged.where(F.col("reason").isNull()), F.lit(False)
-    for n, (_, key) in enumerate(k for k in UNIQUE_KEYS if k[0] == table):
-        holders = left.dropna(subset=key).groupBy(*key).agg(F.min(order).alias(f"_holder{n}"))
-        judged = judged.join(holders, key, "left")
-        repeated = repeated | F.coalesce(order > F.col(f"_holder{n}"), F.lit(False))
+    repeated = F.lit(False)
+    for n, key in enumerate(keys):
+        no_key = reduce(Column.__or__, [F.col(c).isNull() for c in key])
+        # Rows without a key never collide, so they need not meet in one task.
+        alike = Window.partitionBy(*key, F.when(no_key, F.xxhash64(*columns)))
+        holder = F.min(F.when(F.col("reason").isNull(), order)).over(alike)
+        judged = judged.withColumn(f"_repeats{n}", ~no_key & F.coalesce(order > holder, F.lit(False)))
+        repeated = repeated | F.col(f"_repeats{n}")
     return judged.select(*columns, "copies", F.coalesce("reason", F.when(repeated, "duplicate")).alias("reason"))
 
 
@@ -59,12 +70,13 @@ def restore_catalog(spark: SparkSession, source: str | Catalog, out: str | None
     rows to ``out/rejected`` with their ``reason`` and how many ``copies`` of each it
     covers. A missing full-text flag is filled with false. Of identical rows one is kept.
     """
-    ensure_checkpoint_dir(spark)
     cat, out = as_catalog(spark, source), out or new_output_dir(spark, "restored")
+    judgements = new_output_dir(spark, "judged")
     reports = []
     for table in PARENTS_FIRST:
         rows = cat.table(table)
-        judged = _judge(rows, table, out).checkpoint()
+        _judge(rows, table, out).write.parquet(table_path(judgements, table))
+        judged = spark.read.parquet(table_path(judgements, table))
         kept = judged.where(F.col("reason").isNull())
         kept.select(*rows.columns).write.parquet(table_path(out, table))
         spare = kept.withColumn("copies", F.col("copies") - 1).withColumn("reason", F.lit("duplicate")).where("copies > 0")

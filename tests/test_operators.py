@@ -72,6 +72,15 @@ def test_candidate_pairs_count_the_checks(spark):
     assert got == {"orbit": 2, "orbit notes": 1, "orbital zoo": 0, "go": 1, "": 3}
 
 
+def test_titles_of_common_words_are_checked_against_few_documents(spark):
+    words = ["alder", "birch", "cedar", "dogwood", "elm", "fig", "gum", "hazel", "ivy", "juniper"]
+    titles = [f"{a} and the {b}" for a in words for b in words]
+    books = spark.createDataFrame([(t,) for t in titles], "title string")
+    docs = spark.createDataFrame(list(enumerate(titles)), "doc_id long, title string")
+    checks = [n for _, n in rows_of_spark(linkage.candidate_pairs(books, docs))]
+    assert min(checks) >= 1 and sum(checks) <= 3 * len(titles)
+
+
 def test_append_links_adds_new_pairs_once(spark, sf001, tmp_path):
     target = str(tmp_path / "links")
     load_catalog(spark, sf001).book_archive_link.write.parquet(target)
